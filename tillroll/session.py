@@ -3,6 +3,7 @@ the shared folder that jobs may use for intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import date, datetime, timezone
 
@@ -39,11 +40,15 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that need a place for intermediate or scratch tables write below
     it, because on a cluster it is the folder every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A local master has one machine, so its temporary folder is shared
+        # by every task.
+        root = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -1,5 +1,5 @@
-"""Path checks through the session's Hadoop file system, so they work the
-same on a local folder, HDFS or an object store."""
+"""Path operations through the session's Hadoop file system, so they work
+the same on a local folder, HDFS or an object store."""
 
 from __future__ import annotations
 
@@ -21,3 +21,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path (scheme included)."""
     fs, p = _fs_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(path, is_directory) of the entries directly below ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [(str(s.getPath().toString()), bool(s.isDirectory())) for s in fs.listStatus(p)]
+
+
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst``, creating ``dst``'s parent folder."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def touch(spark: SparkSession, path: str, mtime_ms: int | None = None) -> None:
+    """Create an empty file (and set its modification time)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+    if mtime_ms is not None:
+        fs.setTimes(p, int(mtime_ms), -1)
+
+
+def set_mtime(spark: SparkSession, path: str, mtime_ms: int) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.setTimes(p, int(mtime_ms), -1)

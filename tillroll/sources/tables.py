@@ -95,6 +95,15 @@ def table_history(spark: SparkSession, history: str, table_name: str) -> DataFra
             .orderBy(F.desc("version")))
 
 
+def _observed_rows(obs: Observation) -> int | None:
+    """Rows counted by an observation, or None when the write ran no task
+    (an empty partitioned write) and so reported nothing."""
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return None
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None, *,
                 history: str | None = None, table_name: str | None = None,
@@ -132,7 +141,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = int(obs.get.get("rows", 0))
+    rows = _observed_rows(obs)
+    if rows is None:
+        rows = spark.read.format(fmt).schema(df.schema).load(path).count()
     _write_schema(spark, path, df.schema)
     if history:
         record_event(spark, history, table_name or path, operation, partition_by, rows, path)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import calendar, money
 from tillroll.operators.clean import exclude_cancelled, stamp_layer
-from tillroll.operators.ranking import DEFAULT_BUCKETS, global_rank
+from tillroll.operators.ranking import DEFAULT_BUCKETS, global_ranks
+from tillroll.operators.stage import materialize
 
 GOLD_INPUT_COLUMNS = [
     "invoice", "stockcode", "description", "quantity", "invoicedate",
@@ -86,10 +87,15 @@ TOP_PRODUCTS_COLUMNS = [
 
 def top_products(lines: DataFrame, run_ts: datetime, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Every product with tied ranks by units and by revenue (1 + the number
-    of products with a larger value), sorted by revenue rank."""
-    metrics = product_metrics(lines)
-    ranked = global_rank(metrics, "total_quantity_sold", "rank_by_quantity", buckets=buckets)
-    ranked = global_rank(ranked, "_cents", "rank_by_revenue", buckets=buckets)
+    of products with a larger value), sorted by revenue rank.
+
+    The per-product table is materialised once (it is read by the rank
+    histogram and by both rank joins); the ranks themselves never gather
+    all products into one task.
+    """
+    metrics = materialize(product_metrics(lines))
+    ranked = global_ranks(metrics, {"rank_by_quantity": "total_quantity_sold",
+                                    "rank_by_revenue": "_cents"}, buckets=buckets)
     out = stamp_layer(ranked.select(*TOP_PRODUCTS_COLUMNS), "gold", run_ts)
     return out.orderBy("rank_by_revenue", F.asc_nulls_last("stockcode"), F.asc_nulls_last("description"))
 

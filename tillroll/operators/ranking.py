@@ -59,20 +59,35 @@ def cumulative_counts(hist: DataFrame, value: str, count: str,
                   .drop("_b", "_below", "_le_in"))
 
 
-def global_rank(df: DataFrame, value: str, out: str, descending: bool = True,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out``: 1 + the number of rows with a strictly better value.
+def global_ranks(df: DataFrame, ranks: dict[str, str], descending: bool = True,
+                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add one rank column per ``{out: value}`` pair: 1 + the number of rows
+    with a strictly better value.
 
     Ties share a rank and leave gaps, as ``rank()`` does.  ``descending``
     ranks the largest value first.  Rows with a null value get a null rank.
-    The ranks are joined back on the value; a value shared by many rows is
-    a skewed join key that adaptive execution splits.
+    All ranks come from one histogram of (measure, value) pairs, so several
+    ranks cost one set of stages; the values must share one type.  The ranks
+    are joined back on the value; a value shared by many rows is a skewed
+    join key that adaptive execution splits.
     """
-    hist = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = cumulative_counts(hist, value, "_n", buckets=buckets)
-    if descending:
-        better = F.col("_total") - F.col("_le")
-    else:
-        better = F.col("_le") - F.col("_n")
-    ranks = cum.select(value, (better + 1).cast("int").alias(out))
-    return df.join(ranks, value, "left").select(*df.columns, out)
+    cells = F.array(*[F.struct(F.lit(out).alias("_measure"), F.col(value).alias("_value"))
+                      for out, value in ranks.items()])
+    hist = (df.select(F.explode(cells).alias("_c")).select("_c.*")
+            .filter(F.col("_value").isNotNull())
+            .groupBy("_measure", "_value").agg(F.count(F.lit(1)).alias("_n")))
+    cum = cumulative_counts(hist, "_value", "_n", by=["_measure"], buckets=buckets)
+    better = (F.col("_total") - F.col("_le")) if descending else (F.col("_le") - F.col("_n"))
+    table = cum.select("_measure", "_value", (better + 1).cast("int").alias("_rank"))
+    out = df
+    for name, value in ranks.items():
+        one = table.filter(F.col("_measure") == name).select(
+            F.col("_value").alias(value), F.col("_rank").alias(name))
+        out = out.join(one, value, "left")
+    return out.select(*df.columns, *ranks)
+
+
+def global_rank(df: DataFrame, value: str, out: str, descending: bool = True,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``out``: 1 + the number of rows with a strictly better value."""
+    return global_ranks(df, {out: value}, descending, buckets)

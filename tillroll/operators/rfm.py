@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.operators.clean import exclude_anonymous, stamp_layer
 from tillroll.operators.ranking import DEFAULT_BUCKETS, cumulative_counts
+from tillroll.operators.stage import materialize
 
 MEASURES = ["recency_days", "frequency", "monetary_value"]
 QUARTILES = [0.25, 0.5, 0.75]
@@ -43,13 +44,18 @@ def reference_date(lines: DataFrame) -> DataFrame:
     return lines.agg(F.max("invoicedate").alias("reference_date"))
 
 
-def customer_rfm(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def customer_rfm(lines: DataFrame, as_of: datetime | None = None,
+                 materialized: bool = False) -> DataFrame:
     """One row per identified customer with the nine RFM columns.
 
-    The reference date is a one-row aggregate joined by broadcast, so the
-    plan stays lazy and nothing is collected to the driver.
+    Lines are aggregated once per customer id, the anonymous id included;
+    the reference date is the latest purchase over those groups (a one-row
+    aggregate of the small per-customer table, joined by broadcast), and the
+    anonymous group is dropped afterwards.  Nothing is collected to the
+    driver.  ``materialized`` stores the per-customer table once, for
+    callers that read the result more than once.
     """
-    per_customer = exclude_anonymous(lines).groupBy("customer_id").agg(
+    per_customer = lines.groupBy("customer_id").agg(
         F.max("invoicedate").alias("last_purchase"),
         F.min("invoicedate").alias("first_purchase"),
         F.count_distinct("invoice").alias("frequency"),
@@ -57,11 +63,15 @@ def customer_rfm(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("total_items_purchased"),
         F.count_distinct("country").alias("countries_purchased_from"),
     )
+    if materialized:
+        per_customer = materialize(per_customer)
+    identified = exclude_anonymous(per_customer)
     if as_of is None:
-        with_ref = per_customer.crossJoin(F.broadcast(reference_date(lines)))
+        ref_row = per_customer.agg(F.max("last_purchase").alias("reference_date"))
+        with_ref = identified.crossJoin(F.broadcast(ref_row))
         ref = F.col("reference_date")
     else:
-        with_ref, ref = per_customer, F.lit(as_of).cast("timestamp_ntz")
+        with_ref, ref = identified, F.lit(as_of).cast("timestamp_ntz")
     return with_ref.select(
         "customer_id",
         F.datediff(F.to_date(ref), F.to_date("last_purchase")).cast("int").alias("recency_days"),
@@ -162,6 +172,6 @@ def customer_metrics(lines: DataFrame, run_ts: datetime, relative_error: float =
                      as_of: datetime | None = None,
                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The gold customer table: RFM metrics, scores and segment."""
-    rfm = customer_rfm(lines, as_of)
+    rfm = customer_rfm(lines, as_of, materialized=True)
     scored = rfm_scores(rfm, quartile_cuts(rfm, relative_error, buckets))
     return stamp_layer(scored, "gold", run_ts)

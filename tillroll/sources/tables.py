@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tillroll.sources.fs import path_exists
+from tillroll.sources.fs import path_exists, read_text, write_text
 
 SCHEMA_DIR = "_table_schema"
 
@@ -29,7 +29,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("operation", T.StringType()),
     T.StructField("partition_by", T.ArrayType(T.StringType())),
     T.StructField("row_count", T.LongType()),
-    T.StructField("written_at", T.TimestampType()),
+    T.StructField("written_at_us", T.LongType()),
     T.StructField("path", T.StringType()),
 ])
 
@@ -58,11 +58,9 @@ def schema_difference(old: T.StructType, new: T.StructType) -> list[str]:
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
     """The schema a table was written with, or None when there is no table."""
-    side = f"{path}/{SCHEMA_DIR}"
-    if path_exists(spark, side):
-        text = spark.read.text(side).first()
-        if text is not None:
-            return T.StructType.fromJson(json.loads(text[0]))
+    text = read_text(spark, f"{path}/{SCHEMA_DIR}/schema.json")
+    if text is not None:
+        return T.StructType.fromJson(json.loads(text))
     if not path_exists(spark, path):
         return None
     try:
@@ -72,25 +70,34 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
 
 
 def _write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    (spark.createDataFrame([(schema.json(),)], "schema string")
-     .coalesce(1).write.mode("overwrite").text(f"{path}/{SCHEMA_DIR}"))
+    write_text(spark, f"{path}/{SCHEMA_DIR}/schema.json", schema.json())
 
 
 def record_event(spark: SparkSession, history: str, table_name: str, operation: str,
                  partition_by: list[str] | None, rows: int, path: str) -> None:
-    """Append one audit row for a write or compaction."""
-    row = (table_name, operation, list(partition_by or []), int(rows),
-           datetime.now(timezone.utc), path)
-    spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(history)
+    """Append one audit row for a write or compaction.
+
+    Each event is one small JSON file created in a single call, so an event
+    is either recorded whole or not at all, and concurrent writers never
+    touch the same file.
+    """
+    now = datetime.now(timezone.utc)
+    event = {"table_name": table_name, "operation": operation,
+             "partition_by": list(partition_by or []), "row_count": int(rows),
+             "written_at_us": int(now.timestamp() * 1_000_000), "path": path}
+    name = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}.json"
+    write_text(spark, f"{history}/{name}", json.dumps(event) + "\n")
 
 
 def table_history(spark: SparkSession, history: str, table_name: str) -> DataFrame:
     """One row per write or compaction of a table, newest first; version 1
     is the first event."""
     from pyspark.sql import Window
-    events = spark.read.schema(HISTORY_SCHEMA).parquet(history).filter(F.col("table_name") == table_name)
-    order = Window.partitionBy("table_name").orderBy("written_at", "operation")
+    events = (spark.read.schema(HISTORY_SCHEMA).json(history)
+              .filter(F.col("table_name") == table_name))
+    order = Window.partitionBy("table_name").orderBy("written_at_us", "operation")
     return (events.withColumn("version", F.row_number().over(order).cast("long"))
+            .withColumn("written_at", F.timestamp_micros("written_at_us"))
             .select("table_name", "version", "operation", "partition_by", "row_count", "written_at")
             .orderBy(F.desc("version")))
 

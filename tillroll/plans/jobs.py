@@ -9,6 +9,7 @@ its own tables from the layer before it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -28,9 +29,14 @@ from tillroll.session import resolve_run_ts
 
 
 def write_bronze(bronze: DataFrame, lake: Lake) -> int:
-    """Replace bronze (partitioned by ingestion date) and return its rows."""
+    """Replace bronze (partitioned by ingestion date) and return its rows.
+
+    A load has one ingestion date, so every task writes into the same
+    folder and each input split already becomes one file: no rebalancing
+    shuffle is needed.
+    """
     return write_table(bronze.select(*BRONZE_COLUMNS), lake.bronze, lake.fmt, BRONZE_PARTITION,
-                       history=lake.history, table_name="bronze")
+                       history=lake.history, table_name="bronze", rebalance=False)
 
 
 def build_bronze(spark: SparkSession, landing: str, lake: Lake, run_ts: datetime,
@@ -60,31 +66,41 @@ def build_silver(spark: SparkSession, lake: Lake, run_ts: datetime) -> int:
     return rows
 
 
+GOLD_BUILDERS: dict[str, Callable[[DataFrame, datetime, float], DataFrame]] = {
+    "sales_by_country": lambda lines, ts, err: sales_by_country(lines, ts),
+    "top_products": lambda lines, ts, err: top_products(lines, ts),
+    "customer_metrics": lambda lines, ts, err: customer_metrics(lines, ts, err),
+    "daily_trends": lambda lines, ts, err: daily_trends(lines, ts),
+}
+
+
 def gold_tables(lines: DataFrame, run_ts: datetime,
                 relative_error: float = 0.05) -> dict[str, DataFrame]:
     """The four gold tables over non-cancelled silver lines."""
-    return {
-        "sales_by_country": sales_by_country(lines, run_ts),
-        "top_products": top_products(lines, run_ts),
-        "customer_metrics": customer_metrics(lines, run_ts, relative_error),
-        "daily_trends": daily_trends(lines, run_ts),
-    }
+    return {name: build(lines, run_ts, relative_error) for name, build in GOLD_BUILDERS.items()}
 
 
 def build_gold(spark: SparkSession, lake: Lake, run_ts: datetime,
-               relative_error: float = 0.05) -> DataFrame:
+               relative_error: float = 0.05, parallel: int = 4) -> DataFrame:
     """Silver -> the four gold tables, all stamped with ``run_ts``.
 
     Silver is read once: the nine columns gold needs are persisted (memory,
-    spilling to disk) for the four writes and released afterwards.  Returns
-    one row per table written with its row count.
+    spilling to disk) for the four writes and released afterwards.  The
+    tables do not depend on each other, so their jobs are submitted from
+    ``parallel`` threads and share the cluster; any failure is raised after
+    the others finish.  Returns one row per table written with its row count.
     """
     lines = gold_lines(read_table(spark, lake.silver, lake.fmt)).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+
+    def write_one(name: str) -> tuple[str, int]:
+        table = GOLD_BUILDERS[name](lines, run_ts, relative_error)
+        return name, write_table(table, lake.gold(name), lake.fmt,
+                                 history=lake.history, table_name=name)
+
     try:
-        for name, table in gold_tables(lines, run_ts, relative_error).items():
-            counts.append((name, write_table(table, lake.gold(name), lake.fmt,
-                                             history=lake.history, table_name=name)))
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(write_one, name) for name in GOLD_TABLES]
+            counts = [f.result() for f in futures]
     finally:
         lines.unpersist()
     for name in GOLD_TABLES:

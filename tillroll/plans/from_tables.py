@@ -17,14 +17,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.names import normalize_name, normalized_names
+from tillroll.functions.names import normalized_names
 from tillroll.operators import clean, marts, quality, reports, rfm
-from tillroll.plans.jobs import build_gold, gold_tables, write_silver
+from tillroll.plans.jobs import build_gold, write_silver
 from tillroll.plans.layout import Lake
 from tillroll.plans.maintenance import partition_counts
 from tillroll.plans.merge import merge_into_silver
-from tillroll.schemas import BUSINESS_COLUMNS, COPY_TO_SILVER, SILVER_PARTITION
+from tillroll.schemas import BUSINESS_COLUMNS, SILVER_PARTITION
 from tillroll.session import new_work_dir
+from tillroll.sources.catalog import VIEW_NAMES, register_view
 from tillroll.sources.csv import parse_landing_text
 from tillroll.sources.listing import file_manifest as manifest_of
 from tillroll.sources.listing import validate_landing
@@ -209,10 +210,11 @@ def column_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- silver --------------------------------------------------------------------
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver written to a lake folder (partitioned by year and month) and read back."""
+    """Silver written to a lake folder (partitioned by year and month),
+    registered as the ``silver_online_retail`` view and read back."""
     lake = _lake(spark, "silver")
     write_silver(silver(spark, tables_dir), lake)
-    return read_table(spark, lake.silver)
+    return register_view(spark, VIEW_NAMES["silver"], lake.silver)
 
 
 def silver_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,14 @@ def build_bronze(spark: SparkSession, landing: str, lake: Lake, run_ts: datetime
 
 
 def write_silver(silver: DataFrame, lake: Lake) -> int:
+    """Replace silver, partitioned by invoice year and month.
+
+    The write is compacted as it happens: rows are rebalanced on the
+    partition columns, so each month gets files of the advisory size (split
+    further when a month is large) instead of one small file per task.
+    :func:`tillroll.plans.maintenance.compact_table` rewrites an existing
+    table into a new folder.
+    """
     return write_table(silver, lake.silver, lake.fmt, SILVER_PARTITION,
                        history=lake.history, table_name="silver")
 

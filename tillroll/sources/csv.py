@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.calendar import TIMESTAMP_PATTERNS, parse_wall_clock
-from tillroll.schemas import BUSINESS_COLUMNS, LANDING_HEADER, landing_schema
+from tillroll.schemas import LANDING_HEADER, landing_schema
 
 BACKSLASH = "\\"
 DOUBLE_QUOTE = '"'

@@ -15,7 +15,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -92,7 +92,6 @@ def record_event(spark: SparkSession, history: str, table_name: str, operation:
 def table_history(spark: SparkSession, history: str, table_name: str) -> DataFrame:
     """One row per write or compaction of a table, newest first; version 1
     is the first event."""
-    from pyspark.sql import Window
     events = (spark.read.schema(HISTORY_SCHEMA).json(history)
               .filter(F.col("table_name") == table_name))
     order = Window.partitionBy("table_name").orderBy("written_at_us", "operation")

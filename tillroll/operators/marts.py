@@ -85,7 +85,7 @@ TOP_PRODUCTS_COLUMNS = [
 ]
 
 
-def top_products(lines: DataFrame, run_ts: datetime, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def top_products(lines: DataFrame, run_ts: datetime, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Every product with tied ranks by units and by revenue (1 + the number
     of products with a larger value), sorted by revenue rank.
 

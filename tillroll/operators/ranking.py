@@ -23,13 +23,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
+MIN_BUCKETS = 64
 _CUT_ACCURACY = 10_000
 
 
+def bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """``buckets``, or by default the session's shuffle parallelism (at
+    least 64), so each range's window stays small as the cluster grows."""
+    if buckets:
+        return int(buckets)
+    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(MIN_BUCKETS))
+    try:
+        return max(MIN_BUCKETS, int(parts))
+    except ValueError:
+        return MIN_BUCKETS
+
+
 def cumulative_counts(hist: DataFrame, value: str, count: str,
                       by: list[str] | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``_le`` (rows of the group with a value <= this one) and
     ``_total`` (rows of the group) to a histogram.
 
@@ -38,6 +51,7 @@ def cumulative_counts(hist: DataFrame, value: str, count: str,
     (e.g. a measure name); they are broadcast with the cut points.
     """
     by = list(by or [])
+    buckets = bucket_count(hist, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = hist.groupBy(*by).agg(
         F.percentile_approx(value, probs, _CUT_ACCURACY).alias("_cuts"),
@@ -60,7 +74,7 @@ def cumulative_counts(hist: DataFrame, value: str, count: str,
 
 
 def global_ranks(df: DataFrame, ranks: dict[str, str], descending: bool = True,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add one rank column per ``{out: value}`` pair: 1 + the number of rows
     with a strictly better value.
 
@@ -88,6 +102,6 @@ def global_ranks(df: DataFrame, ranks: dict[str, str], descending: bool = True,
 
 
 def global_rank(df: DataFrame, value: str, out: str, descending: bool = True,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``out``: 1 + the number of rows with a strictly better value."""
     return global_ranks(df, {out: value}, descending, buckets)

@@ -95,7 +95,7 @@ def _all_measures(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
     return names.join(cuts, "measure", "left").select("measure", "q1", "q2", "q3")
 
 
-def exact_quartile_cuts(rfm: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def exact_quartile_cuts(rfm: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Exact discrete quartiles: the smallest value v with at least p*n
     customers at or below it.  Computed from distributed cumulative counts,
     so no task ever holds all values of a measure."""
@@ -121,7 +121,7 @@ def approx_quartile_cuts(rfm: DataFrame, relative_error: float = 0.05) -> DataFr
 
 
 def quartile_cuts(rfm: DataFrame, relative_error: float = 0.05,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """(measure, q1, q2, q3); ``relative_error`` 0 means exact."""
     if relative_error <= 0:
         return exact_quartile_cuts(rfm, buckets)
@@ -170,7 +170,7 @@ def rfm_scores(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
 
 def customer_metrics(lines: DataFrame, run_ts: datetime, relative_error: float = 0.05,
                      as_of: datetime | None = None,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """The gold customer table: RFM metrics, scores and segment."""
     rfm = customer_rfm(lines, as_of, materialized=True)
     scored = rfm_scores(rfm, quartile_cuts(rfm, relative_error, buckets))

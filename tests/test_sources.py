@@ -160,3 +160,18 @@ def test_odd_values_in_silver(spark):
     assert got["B"]["customer_id"] == -1 and got["B"]["is_cancelled"] is False
     assert got["B"]["line_total"] == 2.01 and got["B"]["day_of_week"] == 2
     assert got["E"]["customer_id"] == -10233 and got["E"]["line_total"] == 0.63
+
+
+def test_file_timestamps_in_both_formats(spark, scratch):
+    folder = scratch / "csv-dates"
+    folder.mkdir()
+    (folder / "a.csv").write_text(HEADER + "\n1,A,X,1,2024-01-02 10:00:00,1.5,10.0,UK\n"
+                                  "2,B,Y,1,08/05/2024 12:21,1.5,10.0,UK\n")
+    got = {r["invoice"]: r["invoicedate"] for r in read_csv_typed(spark, str(folder)).collect()}
+    assert got == {"1": datetime(2024, 1, 2, 10, 0), "2": datetime(2024, 8, 5, 12, 21)}
+    bad = scratch / "csv-bad-date"
+    bad.mkdir()
+    (bad / "b.csv").write_text(HEADER + "\n1,A,X,1,2024-02-30 10:00:00,1.5,10.0,UK\n")
+    assert read_csv_typed(spark, str(bad)).first()["invoicedate"] is None
+    with pytest.raises(Exception, match="malformed invoice time"):
+        read_csv_typed(spark, str(bad), mode="FAILFAST").collect()

@@ -33,6 +33,18 @@ def gold_lines(silver: DataFrame) -> DataFrame:
             .select(*GOLD_INPUT_COLUMNS, money.to_cents(F.col("line_total")).alias("line_cents")))
 
 
+def revenue_per_customer(df: DataFrame) -> DataFrame:
+    """``revenue_per_customer``: the two-place total revenue divided by the
+    distinct customers, rounded half-up to 2 places (null for none)."""
+    return df.withColumn("revenue_per_customer", money.rounded_mean_cents(
+        money.to_cents(F.col("total_revenue")), F.col("unique_customers")))
+
+
+def add_day_labels(df: DataFrame, date: str = "date") -> DataFrame:
+    """Weekday number (1 = Sunday), English weekday name, month and year."""
+    return df.withColumns(calendar.day_labels(F.col(date)))
+
+
 def sales_by_country(lines: DataFrame, run_ts: datetime) -> DataFrame:
     """One row per country (null is a group), by revenue descending."""
     agg = lines.groupBy("country").agg(
@@ -52,9 +64,8 @@ def sales_by_country(lines: DataFrame, run_ts: datetime) -> DataFrame:
         money.rounded_mean_cents(F.col("_cents"), F.col("_lines")).alias("avg_transaction_value"),
         money.rounded_ratio(F.col("total_items_sold"), F.col("_lines"), 2).alias("avg_items_per_transaction"),
         "first_purchase_date", "last_purchase_date",
-        money.rounded_mean_cents(F.col("_cents"), F.col("unique_customers")).alias("revenue_per_customer"),
     )
-    return stamp_layer(out, "gold", run_ts).orderBy(F.desc("total_revenue"), F.asc_nulls_last("country"))
+    return sort_table(stamp_layer(revenue_per_customer(out), "gold", run_ts), "sales_by_country")
 
 
 def product_metrics(lines: DataFrame) -> DataFrame:
@@ -96,8 +107,35 @@ def top_products(lines: DataFrame, run_ts: datetime, buckets: int | None = DEFAU
     metrics = materialize(product_metrics(lines))
     ranked = global_ranks(metrics, {"rank_by_quantity": "total_quantity_sold",
                                     "rank_by_revenue": "_cents"}, buckets=buckets)
-    out = stamp_layer(ranked.select(*TOP_PRODUCTS_COLUMNS), "gold", run_ts)
-    return out.orderBy("rank_by_revenue", F.asc_nulls_last("stockcode"), F.asc_nulls_last("description"))
+    return sort_table(stamp_layer(ranked.select(*TOP_PRODUCTS_COLUMNS), "gold", run_ts), "top_products")
+
+
+def rank_by_quantity(products: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Tied rank by units sold, largest first (gaps after ties)."""
+    return global_ranks(products, {"rank_by_quantity": "total_quantity_sold"}, buckets=buckets)
+
+
+def rank_by_revenue(products: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Tied rank by two-place revenue, largest first (gaps after ties)."""
+    cents = products.withColumn("_rank_cents", money.to_cents(F.col("total_revenue")))
+    ranked = global_ranks(cents, {"rank_by_revenue": "_rank_cents"}, buckets=buckets)
+    return ranked.drop("_rank_cents")
+
+
+# The order each gold table is presented in, as (column, direction) pairs;
+# the group key breaks ties.
+TABLE_ORDER = {
+    "sales_by_country": [("total_revenue", "desc"), ("country", "asc_nulls_last")],
+    "top_products": [("rank_by_revenue", "asc"), ("stockcode", "asc_nulls_last"),
+                     ("description", "asc_nulls_last")],
+    "customer_metrics": [("customer_id", "asc")],
+    "daily_trends": [("date", "asc_nulls_first")],
+}
+
+
+def sort_table(df: DataFrame, table: str) -> DataFrame:
+    """Sort a gold table into its presentation order (a total order)."""
+    return df.orderBy(*[getattr(F.col(c), d)() for c, d in TABLE_ORDER[table]])
 
 
 def daily_trends(lines: DataFrame, run_ts: datetime) -> DataFrame:
@@ -111,12 +149,10 @@ def daily_trends(lines: DataFrame, run_ts: datetime) -> DataFrame:
         F.count_distinct("stockcode").alias("unique_products_sold"),
         F.count_distinct("country").alias("countries_with_orders"),
     )
-    labels = calendar.day_labels(F.col("date"))
     out = agg.select(
         "date", "total_orders", "unique_customers", "total_items",
         money.cents_to_money(F.col("_cents")).alias("daily_revenue"),
         money.rounded_mean_cents(F.col("_cents"), F.col("_lines")).alias("avg_order_value"),
         "unique_products_sold", "countries_with_orders",
-        *[col.alias(name) for name, col in labels.items()],
     )
-    return stamp_layer(out, "gold", run_ts).orderBy(F.asc_nulls_first("date"))
+    return sort_table(stamp_layer(add_day_labels(out), "gold", run_ts), "daily_trends")

@@ -153,8 +153,8 @@ def segment_name(score: Column) -> Column:
 
 
 def rfm_scores(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add r/f/m scores (1-4), their sum and the segment name.  The cuts are
-    one broadcast row, the same for every customer."""
+    """Add r, f and m scores (1-4).  The cuts are one broadcast row, the
+    same for every customer."""
     c = {name: F.col(f"_{name}") for name in
          ["r1", "r2", "r3", "f1", "f2", "f3", "m1", "m2", "m3"]}
     scored = rfm.crossJoin(F.broadcast(_wide_cuts(cuts))).withColumns({
@@ -162,10 +162,15 @@ def rfm_scores(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
         "f_score": _score_high_is_good(F.col("frequency"), c["f1"], c["f2"], c["f3"]).cast("int"),
         "m_score": _score_high_is_good(F.col("monetary_value"), c["m1"], c["m2"], c["m3"]).cast("int"),
     })
-    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return (scored.withColumn("rfm_score", total.cast("int"))
-                  .withColumn("customer_segment", segment_name(F.col("rfm_score")))
-                  .select(*rfm.columns, *SCORE_COLUMNS))
+    return scored.select(*rfm.columns, "r_score", "f_score", "m_score")
+
+
+def rfm_segments(scored: DataFrame) -> DataFrame:
+    """Add ``rfm_score`` (the sum of the three scores, 3 to 12) and the
+    segment it names."""
+    total = (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
+    return (scored.withColumn("rfm_score", total)
+                  .withColumn("customer_segment", segment_name(F.col("rfm_score"))))
 
 
 def customer_metrics(lines: DataFrame, run_ts: datetime, relative_error: float = 0.05,
@@ -173,5 +178,5 @@ def customer_metrics(lines: DataFrame, run_ts: datetime, relative_error: float =
                      buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """The gold customer table: RFM metrics, scores and segment."""
     rfm = customer_rfm(lines, as_of, materialized=True)
-    scored = rfm_scores(rfm, quartile_cuts(rfm, relative_error, buckets))
-    return stamp_layer(scored, "gold", run_ts)
+    scored = rfm_segments(rfm_scores(rfm, quartile_cuts(rfm, relative_error, buckets)))
+    return stamp_layer(scored.select(*RFM_COLUMNS, *SCORE_COLUMNS), "gold", run_ts)

@@ -35,16 +35,32 @@ def read_csv_typed(spark: SparkSession, path: str | list[str],
                    schema: T.StructType | None = None, sep: str = ",",
                    quote: str = DOUBLE_QUOTE, escape: str = BACKSLASH,
                    mode: str = "PERMISSIVE", path_glob: str | None = "*.csv",
-                   recursive: bool = True) -> DataFrame:
+                   recursive: bool = True,
+                   timestamp_formats: tuple[str, ...] = tuple(TIMESTAMP_PATTERNS)) -> DataFrame:
     """Read landing files with the declared eight-column schema (no
-    inference pass).  Only names matching ``path_glob`` are read; with
-    ``mode='FAILFAST'`` a value that does not parse fails the read."""
-    reader = spark.read.schema(schema or landing_schema()).options(**csv_options(sep, quote, escape, True, mode))
+    inference pass).  Only names matching ``path_glob`` are read.
+
+    The invoice time is read as text and parsed with each accepted format
+    (``yyyy-MM-dd HH:mm:ss`` and ``MM/dd/yyyy HH:mm``).  With
+    ``mode='FAILFAST'`` any value that does not parse as its declared type,
+    the invoice time included, fails the job.
+    """
+    schema = schema or landing_schema()
+    reader = spark.read.schema(_string_schema(schema)).options(**csv_options(sep, quote, escape, True, mode))
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.csv(path)
+    rows = reader.csv(path)
+    if "invoicedate" not in schema.names:
+        return rows
+    text = F.col("invoicedate")
+    parsed = parse_wall_clock(text, timestamp_formats)
+    if mode.upper() == "FAILFAST":
+        parsed = F.when(text.isNotNull() & parsed.isNull(),
+                        F.raise_error(F.concat(F.lit("malformed invoice time: "), text))
+                        ).otherwise(parsed).cast("timestamp_ntz")
+    return rows.withColumn("invoicedate", parsed)
 
 
 def read_csv_inferred(spark: SparkSession, path: str | list[str],

@@ -10,6 +10,14 @@ The run time is the jobs' default run time.
 """
 
 RUN_TS = "TIMESTAMP '2026-01-01 06:00:00'"
+
+
+def is_nan(column: str) -> str:
+    """NaN test that also catches NaN payloads DuckDB's isnan() misses."""
+    return f"(CAST({column} AS VARCHAR) ILIKE '%nan%')"
+
+
+VALID = f"quantity > 0 AND price > 0 AND NOT {is_nan('price')} AND NOT isinf(price)"
 RUN_DATE = "DATE '2026-01-01'"
 
 # bronze: rows of .csv landing files with lineage columns.
@@ -22,15 +30,15 @@ bronze AS (
 )"""
 
 # cleaned: valid lines with customer id and description filled.
-CLEANED_CTE = """
+CLEANED_CTE = f"""
 cleaned AS (
   SELECT invoice, stockcode, COALESCE(description, 'NO DESCRIPTION') AS description, quantity,
          invoicedate, price,
-         COALESCE(TRY_CAST(CASE WHEN isnan(customer_id) THEN NULL ELSE trunc(customer_id) END AS INTEGER), -1)
+         COALESCE(TRY_CAST(CASE WHEN {is_nan('customer_id')} THEN NULL ELSE trunc(customer_id) END AS INTEGER), -1)
            AS customer_id,
          country, _ingestion_timestamp, _source_file, _ingestion_date
   FROM bronze
-  WHERE quantity > 0 AND price > 0 AND NOT isnan(price) AND NOT isinf(price)
+  WHERE {VALID}
 )"""
 
 # silver: one row per business key, with the derived columns.
@@ -45,7 +53,7 @@ unique_lines AS (
 silver AS (
   SELECT invoice, stockcode, description, quantity, invoicedate, price, customer_id, country,
          _ingestion_timestamp, _source_file, _ingestion_date,
-         CAST(round(CAST(quantity AS DECIMAL(38, 8)) * CAST(price AS DECIMAL(24, 8)), 2) AS DOUBLE) AS line_total,
+         CAST(round(CAST(quantity AS DECIMAL(38, 8)) * TRY_CAST(price AS DECIMAL(24, 8)), 2) AS DOUBLE) AS line_total,
          CAST(year(invoicedate) AS INTEGER) AS invoice_year,
          CAST(month(invoicedate) AS INTEGER) AS invoice_month,
          CAST(day(invoicedate) AS INTEGER) AS invoice_day,
@@ -104,7 +112,7 @@ products AS (
          CAST(sum(cents) AS DOUBLE) / 100 AS total_revenue,
          CAST(count(DISTINCT invoice) AS BIGINT) AS times_purchased,
          CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_buyers,
-         CAST({half_up('CAST(sum(CAST(price AS DECIMAL(24, 8))) * 100000000 AS HUGEINT)',
+         CAST({half_up('CAST(sum(TRY_CAST(price AS DECIMAL(24, 8))) * 100000000 AS HUGEINT)',
                        'count(*) * 1000000')} AS DOUBLE) / 100 AS avg_price,
          CAST(count(DISTINCT country) AS BIGINT) AS countries_sold
   FROM lines
@@ -361,10 +369,8 @@ SELECT CAST(rows_in AS BIGINT) AS rows_in, CAST(rows_in - valid AS BIGINT) AS in
        CASE WHEN rows_in = 0 THEN NULL
             ELSE CAST({half_up('1000 * (rows_in - rows_out)', 'rows_in')} AS DOUBLE) / 10 END AS reduction_pct
 FROM (SELECT (SELECT count(*) FROM bronze) AS rows_in,
-             (SELECT count(*) FROM bronze WHERE quantity > 0 AND price > 0 AND NOT isnan(price)
-                                             AND NOT isinf(price)) AS valid,
-             (SELECT count(*) FROM bronze WHERE quantity > 0 AND price > 0 AND NOT isnan(price)
-                                             AND NOT isinf(price) AND customer_id IS NULL) AS no_customer,
+             (SELECT count(*) FROM bronze WHERE {VALID}) AS valid,
+             (SELECT count(*) FROM bronze WHERE {VALID} AND customer_id IS NULL) AS no_customer,
              (SELECT count(*) FROM silver) AS rows_out)"""
 
 DEDUP_ROWS_SQL = _with(BRONZE_CTE) + """
@@ -379,10 +385,10 @@ SELECT regexp_extract(_source_file, '([^/]+)$', 1) AS source_file, CAST(count(*)
        max(_ingestion_date) AS ingestion_date
 FROM bronze GROUP BY 1 ORDER BY 1"""
 
-VALID_LINES_SQL = """
+VALID_LINES_SQL = f"""
 SELECT invoice, stockcode, description, quantity, invoicedate, price, customer_id, country, source_file
 FROM invoice_lines
-WHERE ends_with(source_file, '.csv') AND quantity > 0 AND price > 0 AND NOT isnan(price) AND NOT isinf(price)"""
+WHERE ends_with(source_file, '.csv') AND {VALID}"""
 
 FILE_MANIFEST_SQL = """
 SELECT path, name, size_bytes, CAST(size_bytes AS DOUBLE) / 1048576 AS size_mb, modified_at

@@ -113,3 +113,42 @@ def rows_per_source_file(bronze: DataFrame) -> DataFrame:
                  F.max("invoicedate").alias("last_invoice_at"),
                  F.max("_ingestion_date").alias("ingestion_date"))
             .orderBy("source_file"))
+
+
+def _canonical(text: F.Column) -> F.Column:
+    """Text folded for comparison: surrounding spaces removed, upper case."""
+    return F.upper(F.trim(text))
+
+
+def country_variants(lines: DataFrame) -> DataFrame:
+    """Countries written more than one way (case or surrounding spaces):
+    per folded name, the spellings seen, the lines and the most used
+    spelling (ties to the smallest text).  Two aggregations, both with
+    map-side combining, so a dominant country never lands in one task
+    unreduced."""
+    per_spelling = (lines.filter(F.col("country").isNotNull())
+                    .groupBy(_canonical(F.col("country")).alias("canonical"), "country")
+                    .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_spelling.groupBy("canonical")
+            .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_n").alias("lines"),
+                 F.min(F.struct((-F.col("_n")).alias("n"), F.col("country").alias("c"))).alias("_top"))
+            .filter(F.col("spellings") > 1)
+            .select("canonical", "spellings", "lines", F.col("_top.c").alias("main_spelling"))
+            .orderBy(F.desc("lines"), "canonical"))
+
+
+def description_variants(lines: DataFrame) -> DataFrame:
+    """Stock codes that carry more than one description: the distinct
+    descriptions, how many remain distinct after folding case and spaces,
+    the lines, and the most used description (ties to the smallest text)."""
+    per_text = (lines.filter(F.col("stockcode").isNotNull() & F.col("description").isNotNull())
+                .groupBy("stockcode", "description").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_text.groupBy("stockcode")
+            .agg(F.count(F.lit(1)).alias("descriptions"),
+                 F.count_distinct(_canonical(F.col("description"))).alias("folded_descriptions"),
+                 F.sum("_n").alias("lines"),
+                 F.min(F.struct((-F.col("_n")).alias("n"), F.col("description").alias("d"))).alias("_top"))
+            .filter(F.col("descriptions") > 1)
+            .select("stockcode", "descriptions", "folded_descriptions", "lines",
+                    F.col("_top.d").alias("main_description"))
+            .orderBy(F.desc("lines"), "stockcode"))

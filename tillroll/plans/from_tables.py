@@ -192,6 +192,16 @@ def rows_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rows_per_source_file(bronze(spark, tables_dir))
 
 
+def country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries spelled more than one way in bronze."""
+    return quality.country_variants(bronze(spark, tables_dir))
+
+
+def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock codes with more than one description in bronze."""
+    return quality.description_variants(bronze(spark, tables_dir))
+
+
 def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = clean.landed_csv_rows(landed_lines(spark, tables_dir))
     return clean.filter_valid_lines(rows).select(*BUSINESS_COLUMNS, "source_file")

@@ -408,6 +408,27 @@ UNION ALL
 SELECT 'copied_lines', column_name, lower(regexp_replace(column_name, '[ .-]', '_', 'g'))
 FROM (DESCRIBE copied_lines)"""
 
+COUNTRY_VARIANTS_SQL = _with(BRONZE_CTE) + """,
+spelled AS (
+  SELECT upper(trim(country)) AS canonical, country, count(*) AS n
+  FROM bronze WHERE country IS NOT NULL GROUP BY ALL
+)
+SELECT canonical, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(n) AS BIGINT) AS lines,
+       arg_min(country, (-n, country)) AS main_spelling
+FROM spelled GROUP BY canonical HAVING count(*) > 1
+ORDER BY lines DESC, canonical"""
+
+DESCRIPTION_VARIANTS_SQL = _with(BRONZE_CTE) + """,
+texts AS (
+  SELECT stockcode, description, count(*) AS n
+  FROM bronze WHERE stockcode IS NOT NULL AND description IS NOT NULL GROUP BY ALL
+)
+SELECT stockcode, CAST(count(*) AS BIGINT) AS descriptions,
+       CAST(count(DISTINCT upper(trim(description))) AS BIGINT) AS folded_descriptions,
+       CAST(sum(n) AS BIGINT) AS lines, arg_min(description, (-n, description)) AS main_description
+FROM texts GROUP BY stockcode HAVING count(*) > 1
+ORDER BY lines DESC, stockcode"""
+
 # Query name -> reference SQL, for every table-folder job whose result is
 # fully determined by its inputs.
 REFERENCE_SQL = {
@@ -442,4 +463,6 @@ REFERENCE_SQL = {
     "file_manifest": FILE_MANIFEST_SQL,
     "landing_validation": LANDING_VALIDATION_SQL,
     "column_name_map": COLUMN_NAME_MAP_SQL,
+    "country_variants": COUNTRY_VARIANTS_SQL,
+    "description_variants": DESCRIPTION_VARIANTS_SQL,
 }

@@ -47,12 +47,16 @@ def _ddl_columns(schema) -> str:
 
 
 def register_catalog(spark: SparkSession, tables: dict[str, tuple[str, list[str]]],
-                     database: str = "retail_medallion", fmt: str = "parquet") -> list[str]:
+                     database: str = "retail_medallion", fmt: str = "parquet",
+                     location: str | None = None) -> list[str]:
     """Create ``database`` if missing and one external table per stored
     table (``{table: (path, partition_columns)}``), then discover the
     partitions of partitioned ones.  Dropping such a table keeps its files.
+    ``location`` places a newly created database's folder (default: the
+    session's warehouse folder).
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     names = []
     for table, (path, partition_by) in tables.items():
         name = f"`{database}`.`{CATALOG_NAMES[table]}`"

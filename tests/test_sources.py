@@ -175,3 +175,31 @@ def test_file_timestamps_in_both_formats(spark, scratch):
     assert read_csv_typed(spark, str(bad)).first()["invoicedate"] is None
     with pytest.raises(Exception, match="malformed invoice time"):
         read_csv_typed(spark, str(bad), mode="FAILFAST").collect()
+
+
+def test_copy_path(spark, scratch):
+    from tillroll.sources.copy import copy_mapped
+    root = scratch / "copy-landing"
+    (root / "in").mkdir(parents=True)
+    (root / "in" / "good.csv").write_text(HEADER + "\n1,A,X,2,2024-01-02 10:00:00,1.5,10.0,UK\n"
+                                          "1,A,X,2,2024-01-02 10:00:00,1.5,10.0,UK\n")
+    (root / "in" / "empty.csv").write_text("")
+    (root / "in" / "bad.csv").write_text(HEADER + "\n1,A,X,x,2024-01-02 10:00:00,1.5,10.0,UK\n")
+    listing = spark.createDataFrame(
+        [("in/good.csv", "good.csv", 100, datetime(2024, 1, 1)), ("in/empty.csv", "empty.csv", 0, datetime(2024, 1, 1)),
+         ("in/bad.csv", "bad.csv", 50, datetime(2024, 1, 1))],
+        "path string, name string, size_bytes long, modified_at timestamp")
+    out = str(scratch / "copy-out")
+    result = copy_mapped(spark, str(root), "in/good.csv", out + "/good", listing).first()
+    assert (result["file_name"], result["rows_copied"]) == ("in/good.csv", 2)
+    copied = spark.read.parquet(out + "/good")
+    assert copied.columns == ["invoice", "stock_code", "description", "quantity", "invoice_date",
+                              "price", "customer_id", "country"]
+    assert copied.count() == 2
+    with pytest.raises(LandingNotReady):
+        copy_mapped(spark, str(root), "in/empty.csv", out + "/empty", listing)
+    with pytest.raises(LandingNotReady):
+        copy_mapped(spark, str(root), "in/missing.csv", out + "/missing", listing)
+    with pytest.raises(Exception):
+        copy_mapped(spark, str(root), "in/bad.csv", out + "/bad", listing)
+    assert not (scratch / "copy-out" / "bad" / "_SUCCESS").exists()

@@ -51,8 +51,16 @@ def read_csv_typed(spark: SparkSession, path: str | list[str],
         reader = reader.option("pathGlobFilter", path_glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    rows = reader.csv(path)
-    if "invoicedate" not in schema.names:
+    return with_invoice_time(reader.csv(path), timestamp_formats, mode)
+
+
+def with_invoice_time(rows: DataFrame,
+                      timestamp_formats: tuple[str, ...] = tuple(TIMESTAMP_PATTERNS),
+                      mode: str = "PERMISSIVE") -> DataFrame:
+    """Turn the text ``invoicedate`` of rows read with
+    :func:`landing_text_schema` into ``timestamp_ntz``; in ``FAILFAST`` mode
+    a value that matches no format fails the job."""
+    if "invoicedate" not in rows.columns:
         return rows
     text = F.col("invoicedate")
     parsed = parse_wall_clock(text, timestamp_formats)
@@ -63,6 +71,11 @@ def read_csv_typed(spark: SparkSession, path: str | list[str],
     return rows.withColumn("invoicedate", parsed)
 
 
+def landing_text_schema(schema: T.StructType | None = None) -> T.StructType:
+    """The declared landing schema with the invoice time read as text."""
+    return _string_schema(schema or landing_schema())
+
+
 def read_csv_inferred(spark: SparkSession, path: str | list[str],
                       path_glob: str | None = "*.csv") -> DataFrame:
     """Read landing files with a header and inferred types (an extra pass

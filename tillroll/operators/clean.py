@@ -1,6 +1,6 @@
 """Cleaning rules that turn bronze invoice lines into silver.
 
-The order matters and follows the silver contract of the pipeline:
+The order matters and is part of silver's definition:
 normalise names, keep valid lines, fill customer id and description,
 deduplicate on the eight business columns, then derive line totals, date
 parts, the cancellation flag and the layer stamp.

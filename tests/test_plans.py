@@ -66,8 +66,8 @@ def files_read(df) -> int:
 
 def test_no_python_and_no_global_window(spark, tables_small):
     lines = from_tables.gold_input(spark, tables_small)
-    for df in (marts.top_products(lines, from_tables.DEFAULT_RUN_TS),
-               rfm.customer_metrics(lines, from_tables.DEFAULT_RUN_TS, 0.0),
+    for df in (marts.top_products(lines, from_tables.DEFAULT_RUN_TS, small_rows=0),
+               rfm.customer_metrics(lines, from_tables.DEFAULT_RUN_TS, 0.0, small_rows=0),
                marts.sales_by_country(lines, from_tables.DEFAULT_RUN_TS),
                marts.daily_trends(lines, from_tables.DEFAULT_RUN_TS)):
         df.write.format("noop").mode("overwrite").save()

@@ -28,12 +28,15 @@ def test_funnel_adds_up(spark, tables_odd):
 def test_exact_results_ignore_partitioning(spark, tables_odd):
     lines = from_tables.gold_input(spark, tables_odd)
     shapes = [lines.repartition(1), lines.repartition(13, "invoice"), lines.repartition(5, "country")]
-    cuts = [sorted(tuple(r) for r in rfm.quartile_cuts(rfm.customer_rfm(x), 0.0, buckets=b).collect())
-            for x, b in zip(shapes, (2, 7, 64))]
+    # The range method with different range counts, and the small-table
+    # window (small_rows), must all agree.
+    cuts = [sorted(tuple(r) for r in rfm.quartile_cuts(rfm.customer_rfm(x), 0.0, buckets=b,
+                                                       small_rows=s).collect())
+            for x, b, s in zip(shapes, (2, 7, 64), (0, 0, 10 ** 6))]
     assert cuts[0] == cuts[1] == cuts[2]
-    ranks = [sorted((tuple(r) for r in marts.top_products(x, from_tables.DEFAULT_RUN_TS, buckets=b)
+    ranks = [sorted((tuple(r) for r in marts.top_products(x, from_tables.DEFAULT_RUN_TS, buckets=b, small_rows=s)
                     .select("stockcode", "description", "rank_by_quantity", "rank_by_revenue").collect()), key=str)
-             for x, b in zip(shapes, (3, 16, 64))]
+             for x, b, s in zip(shapes, (3, 16, 64), (0, 0, 10 ** 6))]
     assert ranks[0] == ranks[1] == ranks[2]
     money = [x.agg(F.sum("line_cents")).first()[0] for x in shapes]
     assert money[0] == money[1] == money[2]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import calendar, money
 from tillroll.operators.clean import exclude_cancelled, stamp_layer
-from tillroll.operators.ranking import DEFAULT_BUCKETS, global_ranks
+from tillroll.operators.ranking import DEFAULT_BUCKETS, SMALL_TABLE_ROWS, global_ranks
 from tillroll.operators.stage import materialize
 
 GOLD_INPUT_COLUMNS = [
@@ -96,17 +96,20 @@ TOP_PRODUCTS_COLUMNS = [
 ]
 
 
-def top_products(lines: DataFrame, run_ts: datetime, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+def top_products(lines: DataFrame, run_ts: datetime, buckets: int | None = DEFAULT_BUCKETS,
+                 small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Every product with tied ranks by units and by revenue (1 + the number
     of products with a larger value), sorted by revenue rank.
 
     The per-product table is materialised once (it is read by the rank
     histogram and by both rank joins); the ranks themselves never gather
-    all products into one task.
+    all products into one task once there are more than ``small_rows``
+    products (below that, one ordered window is quicker).
     """
     metrics = materialize(product_metrics(lines))
     ranked = global_ranks(metrics, {"rank_by_quantity": "total_quantity_sold",
-                                    "rank_by_revenue": "_cents"}, buckets=buckets)
+                                    "rank_by_revenue": "_cents"}, buckets=buckets,
+                          small_rows=small_rows)
     return sort_table(stamp_layer(ranked.select(*TOP_PRODUCTS_COLUMNS), "gold", run_ts), "top_products")
 
 

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = None
 MIN_BUCKETS = 64
+# Up to this many rows, one task ranks or accumulates a materialised table
+# faster than the range method; beyond it the ranges keep tasks small.
+SMALL_TABLE_ROWS = 1_000_000
 _CUT_ACCURACY = 10_000
 
 
@@ -42,15 +45,23 @@ def bucket_count(df: DataFrame, buckets: int | None) -> int:
 
 def cumulative_counts(hist: DataFrame, value: str, count: str,
                       by: list[str] | None = None,
-                      buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+                      buckets: int | None = DEFAULT_BUCKETS,
+                      small_rows: int = 0) -> DataFrame:
     """Add ``_le`` (rows of the group with a value <= this one) and
     ``_total`` (rows of the group) to a histogram.
 
     ``hist`` must hold each non-null ``value`` once per group with its row
     ``count``.  ``by`` names grouping columns with few, non-null values
-    (e.g. a measure name); they are broadcast with the cut points.
+    (e.g. a measure name); they are broadcast with the cut points.  With
+    ``small_rows`` > 0 the histogram is counted first, and when it has at
+    most that many rows a plain ordered window per group is used.
     """
     by = list(by or [])
+    if small_rows and hist.count() <= small_rows:
+        upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+        return (hist.withColumn("_le", F.sum(count).over(upto))
+                    .withColumn("_total", F.sum(count).over(Window.partitionBy(*by))))
     buckets = bucket_count(hist, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = hist.groupBy(*by).agg(
@@ -74,7 +85,7 @@ def cumulative_counts(hist: DataFrame, value: str, count: str,
 
 
 def global_ranks(df: DataFrame, ranks: dict[str, str], descending: bool = True,
-                 buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int | None = DEFAULT_BUCKETS, small_rows: int = 0) -> DataFrame:
     """Add one rank column per ``{out: value}`` pair: 1 + the number of rows
     with a strictly better value.
 
@@ -84,7 +95,18 @@ def global_ranks(df: DataFrame, ranks: dict[str, str], descending: bool = True,
     ranks cost one set of stages; the values must share one type.  The ranks
     are joined back on the value; a value shared by many rows is a skewed
     join key that adaptive execution splits.
+
+    ``small_rows`` > 0 counts ``df`` first (pass it only for a materialised
+    table): with at most that many rows, ``rank()`` over one ordered window
+    per rank is used instead.
     """
+    if small_rows and df.count() <= small_rows:
+        out = df
+        for name, value in ranks.items():
+            order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
+            out = out.withColumn(name, F.when(F.col(value).isNotNull(),
+                                              F.rank().over(Window.orderBy(order))).cast("int"))
+        return out
     cells = F.array(*[F.struct(F.lit(out).alias("_measure"), F.col(value).alias("_value"))
                       for out, value in ranks.items()])
     hist = (df.select(F.explode(cells).alias("_c")).select("_c.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.operators.clean import exclude_anonymous, stamp_layer
-from tillroll.operators.ranking import DEFAULT_BUCKETS, cumulative_counts
+from tillroll.operators.ranking import DEFAULT_BUCKETS, SMALL_TABLE_ROWS, cumulative_counts
 from tillroll.operators.stage import materialize
 
 MEASURES = ["recency_days", "frequency", "monetary_value"]
@@ -95,12 +95,14 @@ def _all_measures(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
     return names.join(cuts, "measure", "left").select("measure", "q1", "q2", "q3")
 
 
-def exact_quartile_cuts(rfm: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+def exact_quartile_cuts(rfm: DataFrame, buckets: int | None = DEFAULT_BUCKETS,
+                        small_rows: int = 0) -> DataFrame:
     """Exact discrete quartiles: the smallest value v with at least p*n
     customers at or below it.  Computed from distributed cumulative counts,
     so no task ever holds all values of a measure."""
     hist = _measures_long(rfm).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_n"))
-    cum = cumulative_counts(hist, "value", "_n", by=["measure"], buckets=buckets)
+    cum = cumulative_counts(hist, "value", "_n", by=["measure"], buckets=buckets,
+                            small_rows=small_rows)
     cuts = cum.groupBy("measure").agg(*[
         F.min(F.when(F.col("_le") >= F.col("_total") * F.lit(p), F.col("value"))).alias(f"q{i}")
         for i, p in enumerate(QUARTILES, start=1)
@@ -121,10 +123,11 @@ def approx_quartile_cuts(rfm: DataFrame, relative_error: float = 0.05) -> DataFr
 
 
 def quartile_cuts(rfm: DataFrame, relative_error: float = 0.05,
-                  buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
-    """(measure, q1, q2, q3); ``relative_error`` 0 means exact."""
+                  buckets: int | None = DEFAULT_BUCKETS, small_rows: int = 0) -> DataFrame:
+    """(measure, q1, q2, q3); ``relative_error`` 0 means exact.
+    ``small_rows`` as in :func:`cumulative_counts` (for a materialised input)."""
     if relative_error <= 0:
-        return exact_quartile_cuts(rfm, buckets)
+        return exact_quartile_cuts(rfm, buckets, small_rows)
     return approx_quartile_cuts(rfm, relative_error)
 
 
@@ -175,8 +178,10 @@ def rfm_segments(scored: DataFrame) -> DataFrame:
 
 def customer_metrics(lines: DataFrame, run_ts: datetime, relative_error: float = 0.05,
                      as_of: datetime | None = None,
-                     buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int | None = DEFAULT_BUCKETS,
+                     small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """The gold customer table: RFM metrics, scores and segment."""
     rfm = customer_rfm(lines, as_of, materialized=True)
-    scored = rfm_segments(rfm_scores(rfm, quartile_cuts(rfm, relative_error, buckets)))
+    cuts = quartile_cuts(rfm, relative_error, buckets, small_rows=small_rows)
+    scored = rfm_segments(rfm_scores(rfm, cuts))
     return stamp_layer(scored.select(*RFM_COLUMNS, *SCORE_COLUMNS), "gold", run_ts)

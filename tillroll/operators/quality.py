@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators.clean import clean_customer_id, unify_business_columns, valid_line
+from tillroll.operators.clean import (MISSING_DESCRIPTION, clean_customer_id,
+                                     unify_business_columns, valid_line)
 from tillroll.schemas import BUSINESS_COLUMNS
 
 
@@ -74,7 +75,7 @@ def cleaning_funnel(bronze: DataFrame) -> DataFrame:
         F.col("customer_id").isNull().alias("_no_customer"),
         *[F.col(c) for c in BUSINESS_COLUMNS if c not in ("customer_id", "description")],
         clean_customer_id(F.col("customer_id")).alias("customer_id"),
-        F.coalesce(F.col("description"), F.lit("NO DESCRIPTION")).alias("description"),
+        F.coalesce(F.col("description"), F.lit(MISSING_DESCRIPTION)).alias("description"),
     ).withColumn("_valid", F.coalesce(F.col("_valid"), F.lit(False)))
     # Invalid rows need no key: nulling it folds them into one group per
     # partition before the shuffle.

@@ -16,6 +16,10 @@ value ranges by sampled cut points:
 Equal values always fall in one range because the range is a function of
 the value.  The only broadcasts are the cut points and the range offsets,
 whose size is fixed by ``buckets`` and the number of groups.
+
+A caller holding a materialised table may pass ``small_rows``: the table is
+counted, and when it is no larger than that bound one ordered window (one
+task) is used instead, which is quicker for small tables.
 """
 
 from __future__ import annotations

@@ -40,3 +40,16 @@ def test_exact_results_ignore_partitioning(spark, tables_odd):
     assert ranks[0] == ranks[1] == ranks[2]
     money = [x.agg(F.sum("line_cents")).first()[0] for x in shapes]
     assert money[0] == money[1] == money[2]
+
+
+def test_late_lines_independent_of_zone_and_path(spark, tables_odd):
+    lines = from_tables.landed_lines(spark, tables_odd)
+    small = sorted(map(tuple, quality.late_lines(lines).collect()), key=str)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ranged = sorted(map(tuple, quality.late_lines(lines, small_rows=0).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[3:] for r in small] == [r[3:] for r in ranged]
+    assert sum(r[4] for r in small) > 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.operators.clean import (MISSING_DESCRIPTION, clean_customer_id,
                                      unify_business_columns, valid_line)
+from tillroll.operators.ranking import SMALL_TABLE_ROWS, cumulative_counts
 from tillroll.schemas import BUSINESS_COLUMNS
 
 
@@ -153,3 +154,41 @@ def description_variants(lines: DataFrame) -> DataFrame:
             .select("stockcode", "descriptions", "folded_descriptions", "lines",
                     F.col("_top.d").alias("main_description"))
             .orderBy(F.desc("lines"), "stockcode"))
+
+
+def late_lines(lines: DataFrame, source_col: str = "source_file",
+               arrival_col: str = "landed_at", suffix: str = ".csv",
+               small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Per landed file: lines dated before the previous file's arrival.
+
+    Files are ordered by arrival time; a file's previous arrival is the
+    latest arrival strictly before its own (null for the first).  A line is
+    late when its invoice time, read as UTC wall clock, is earlier than that
+    previous arrival: an earlier file already covered its period.  The
+    arrival order comes from cumulative counts over distinct arrival times
+    (no single-task window over all files), and the per-file table is joined
+    back to the lines without a broadcast hint.
+    """
+    rows = lines.filter(F.col(source_col).endswith(suffix))
+    files = rows.groupBy(F.col(source_col).alias("source_file")).agg(
+        F.min(arrival_col).alias("landed_at"))
+    arrivals = (files.select(F.unix_micros("landed_at").alias("_t")).distinct()
+                .withColumn("_n", F.lit(1).cast("long")))
+    order = cumulative_counts(arrivals, "_t", "_n", small_rows=small_rows)
+    ordinal = order.select("_t", F.col("_le").alias("_k"))
+    previous = ordinal.select((F.col("_k") + 1).alias("_k"), F.col("_t").alias("_prev"))
+    per_file = (files.withColumn("_t", F.unix_micros("landed_at"))
+                .join(ordinal, "_t").join(previous, "_k", "left")
+                .select("source_file", "landed_at", "_prev",
+                        F.timestamp_micros("_prev").alias("previous_landed_at")))
+    ts = F.col("invoicedate")
+    invoice_utc = F.unix_micros(F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts),
+                                                 F.hour(ts), F.minute(ts), F.second(ts),
+                                                 F.lit("UTC")))
+    counted = (rows.select(F.col(source_col).alias("source_file"), invoice_utc.alias("_inv"), ts)
+               .join(per_file, "source_file")
+               .groupBy("source_file", "landed_at", "previous_landed_at")
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_if(F.col("_inv") < F.col("_prev")).alias("late_rows"),
+                    F.min("invoicedate").alias("earliest_invoice_at")))
+    return counted.orderBy("landed_at", "source_file")

@@ -192,6 +192,11 @@ def rows_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rows_per_source_file(bronze(spark, tables_dir))
 
 
+def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed .csv file, the lines dated before the previous file's arrival."""
+    return quality.late_lines(landed_lines(spark, tables_dir))
+
+
 def country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries spelled more than one way in bronze."""
     return quality.country_variants(bronze(spark, tables_dir))

@@ -429,6 +429,19 @@ SELECT stockcode, CAST(count(*) AS BIGINT) AS descriptions,
 FROM texts GROUP BY stockcode HAVING count(*) > 1
 ORDER BY lines DESC, stockcode"""
 
+LATE_LINES_SQL = """
+WITH rows AS (SELECT * FROM invoice_lines WHERE ends_with(source_file, '.csv')),
+files AS (SELECT source_file, min(landed_at) AS landed_at FROM rows GROUP BY source_file),
+arrivals AS (SELECT DISTINCT landed_at FROM files),
+ordered AS (SELECT landed_at, lag(landed_at) OVER (ORDER BY landed_at) AS previous_landed_at FROM arrivals),
+per_file AS (SELECT f.source_file, f.landed_at, o.previous_landed_at FROM files f JOIN ordered o USING (landed_at))
+SELECT p.source_file, p.landed_at, p.previous_landed_at, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE r.invoicedate < timezone('UTC', p.previous_landed_at)) AS BIGINT) AS late_rows,
+       min(r.invoicedate) AS earliest_invoice_at
+FROM rows r JOIN per_file p USING (source_file)
+GROUP BY p.source_file, p.landed_at, p.previous_landed_at
+ORDER BY p.landed_at, p.source_file"""
+
 # Query name -> reference SQL, for every table-folder job whose result is
 # fully determined by its inputs.
 REFERENCE_SQL = {
@@ -465,4 +478,5 @@ REFERENCE_SQL = {
     "column_name_map": COLUMN_NAME_MAP_SQL,
     "country_variants": COUNTRY_VARIANTS_SQL,
     "description_variants": DESCRIPTION_VARIANTS_SQL,
+    "late_lines": LATE_LINES_SQL,
 }

@@ -55,6 +55,7 @@ def test_escape_styles_per_file(spark):
     assert got["backslash.csv"]["invoicedate"] == datetime(2024, 1, 3, 11, 30)
     assert got["backslash.csv"]["country"] == "FR"
     assert got["backslash.csv"]["customer_id"] is None
+    assert {r["field_count"] for r in got.values()} == {8}
     # With one fixed setting, the other file's field does not parse as written.
     fixed = {r["file_name"]: r for r in parse_landing_text(text).collect()}
     assert fixed["doubled.csv"]["description"] != '7" FRAME, RED'
@@ -68,6 +69,7 @@ def test_bad_values_become_null(spark):
     assert got["1"]["quantity"] is None and got["1"]["price"] != got["1"]["price"]  # NaN
     assert got["2"]["quantity"] is None and got["2"]["invoicedate"] is None and got["2"]["country"] is None
     assert got["3"]["country"] == "UK"
+    assert [got[k]["field_count"] for k in ("1", "2", "3")] == [8, 7, 9]
 
 
 def test_wall_clock_ignores_session_zone(spark):

@@ -7,6 +7,8 @@ as rows of lines (file name, line number, text) is parsed with
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,7 +117,8 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType | None = None,
     """Parse data lines into the declared schema.
 
     A value that does not parse becomes null (permissive mode), short lines
-    get nulls for missing fields and extra fields are dropped.
+    get nulls for missing fields and extra fields are dropped; the
+    ``field_count`` column tells how many fields the line really had.
     ``escape`` is either one character or a column naming the escape
     character per row (e.g. chosen per file, see :func:`escape_per_file`).
     """
@@ -132,14 +135,26 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType | None = None,
         record = parsed(escape)
     else:
         record = F.when(escape == F.lit(DOUBLE_QUOTE), parsed(DOUBLE_QUOTE)).otherwise(parsed(BACKSLASH))
-    out = lines.select(*keep, record.alias("_r"))
+    out = lines.select(*keep, record.alias("_r"), field_count(F.col(line), sep).alias("field_count"))
     fields = []
     for f in schema.fields:
         c = F.col(f"_r.{f.name}")
         if f.name == "invoicedate":
             c = parse_wall_clock(c, timestamp_formats)
         fields.append(c.alias(f.name))
-    return out.select(*keep, *fields)
+    return out.select(*keep, *fields, "field_count")
+
+
+# A quoted field in either escape style: "..." where inner quotes are doubled
+# or escaped with a backslash.
+QUOTED_FIELD = r'"(?:[^"\\]|\\.|"")*"'
+
+
+def field_count(line: F.Column, sep: str = ",") -> F.Column:
+    """Number of fields on a CSV line: separators outside quoted fields + 1.
+    The declared schema has eight; short and long lines show up here."""
+    bare = F.regexp_replace(line, QUOTED_FIELD, "")
+    return (F.length(bare) - F.length(F.regexp_replace(bare, re.escape(sep), "")) + 1).cast("int")
 
 
 def escape_per_file(lines: DataFrame, file_col: str = "file_name", line: str = "line") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.schemas import BUSINESS_COLUMNS, COPY_COLUMNS
 from tillroll.sources.csv import read_csv_typed
 from tillroll.sources.listing import require_usable, validate_landing
+from tillroll.sources.tables import observed_rows
 
 
 def copy_mapped(spark: SparkSession, landing_root: str, relative_path: str, dst: str,
@@ -29,5 +30,7 @@ def copy_mapped(spark: SparkSession, landing_root: str, relative_path: str, dst:
     obs = Observation(f"copy_{uuid.uuid4().hex}")
     (mapped.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").option("compression", "snappy").parquet(dst))
-    copied = int(obs.get.get("rows", 0))
+    copied = observed_rows(obs)
+    if copied is None:
+        copied = spark.read.parquet(dst).count()
     return spark.createDataFrame([(relative_path, copied)], "file_name string, rows_copied bigint")

@@ -101,7 +101,7 @@ def table_history(spark: SparkSession, history: str, table_name: str) -> DataFra
             .orderBy(F.desc("version")))
 
 
-def _observed_rows(obs: Observation) -> int | None:
+def observed_rows(obs: Observation) -> int | None:
     """Rows counted by an observation, or None when the write ran no task
     (an empty partitioned write) and so reported nothing."""
     try:
@@ -147,7 +147,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = _observed_rows(obs)
+    rows = observed_rows(obs)
     if rows is None:
         rows = spark.read.format(fmt).schema(df.schema).load(path).count()
     _write_schema(spark, path, df.schema)

@@ -205,3 +205,12 @@ def test_copy_path(spark, scratch):
     with pytest.raises(Exception):
         copy_mapped(spark, str(root), "in/bad.csv", out + "/bad", listing)
     assert not (scratch / "copy-out" / "bad" / "_SUCCESS").exists()
+
+
+def test_field_count_on_very_long_fields(spark):
+    # Made-up line with a 50,000-character quoted description.
+    long_text = ("A, B " * 10_000).strip()
+    line = f'1,A,"{long_text} 5"" ""X""",1,2024-01-02 10:00:00,1.5,10.0,UK'
+    text = spark.createDataFrame([("f.csv", 2, line)], "file_name string, line_no int, line string")
+    row = parse_landing_text(text, escape='"').first()
+    assert row["field_count"] == 8 and row["description"].startswith("A, B") and row["country"] == "UK"

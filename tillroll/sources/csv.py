@@ -146,8 +146,11 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType | None = None,
 
 
 # A quoted field in either escape style: "..." where inner quotes are doubled
-# or escaped with a backslash.
-QUOTED_FIELD = r'"(?:[^"\\]|\\.|"")*"'
+# or escaped with a backslash.  The quantifiers are possessive, so the regex
+# engine takes runs of plain characters in one step and never backtracks:
+# its stack depth grows with the quotes and escapes in a field, not with its
+# length (fields can run to thousands of characters).
+QUOTED_FIELD = r'"(?:[^"\\]++|\\.|"")*+"'
 
 
 def field_count(line: F.Column, sep: str = ",") -> F.Column:

@@ -167,3 +167,32 @@ def test_rerun_is_identical(spark, lake, scratch):
     after = {n: sorted(map(tuple, read_table(spark, p).drop("_source_file").collect()), key=str)
              for n, p in lake.tables().items()}
     assert before == after
+
+
+def test_views_catalog_and_compaction(spark, lake, scratch):
+    from tillroll.plans.maintenance import compact_table, partition_counts, partition_files
+    from tillroll.sources.catalog import register_catalog, register_views
+    from tillroll.sources.tables import table_history
+
+    views = register_views(spark, lake.tables())
+    counts = {v: spark.sql(f"SELECT COUNT(*) FROM {v}").first()[0] for v in views}
+    assert counts["bronze_online_retail"] == 16 and counts["silver_online_retail"] == 10
+    names = register_catalog(spark, jobs.stored_tables(spark, lake), "golden_db",
+                             location=str(scratch / "golden" / "catalog"))
+    assert "golden_db.gold_sales_by_country" in names
+    assert spark.sql("SELECT COUNT(*) FROM golden_db.silver_online_retail").first()[0] == 10
+    spark.sql("DROP TABLE golden_db.silver_online_retail")
+    assert read_table(spark, lake.silver).count() == 10
+
+    compacted = f"{lake.root}/silver/compacted"
+    assert compact_table(spark, lake.silver, compacted, ["invoice_year", "invoice_month"], 2,
+                         history=lake.history, table_name="silver") == 10
+    files = {(r["invoice_year"], r["invoice_month"]): (r["row_count"], r["files"])
+             for r in partition_files(spark, compacted, ["invoice_year", "invoice_month"]).collect()}
+    assert files == {(2011, 1): (6, 3), (2011, 2): (3, 2), (2011, 3): (1, 1)}
+    before = {tuple(r) for r in partition_counts(spark, lake.silver, ["invoice_year", "invoice_month"]).collect()}
+    assert before == {(2011, 1, 6), (2011, 2, 3), (2011, 3, 1)}
+    ops = [r["operation"] for r in table_history(spark, lake.history, "silver").collect()]
+    assert ops[0] == "OPTIMIZE" and set(ops[1:]) == {"WRITE"}
+    with pytest.raises(ValueError):
+        compact_table(spark, lake.silver, lake.silver, ["invoice_year", "invoice_month"], 2)

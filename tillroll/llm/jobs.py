@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tillroll.llm import quality, toxicity
 from tillroll.llm.decontamination import find_benchmark_items
 from tillroll.llm.exact_dedup import DigestIndex
+from tillroll.llm.language_model import score_texts
 from tillroll.llm.packing import pack
+from tillroll.llm.repeats import drop_repeats
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.tables import fold_of, read
 from tillroll.llm.token_counts import count_tokens
@@ -86,3 +88,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the number of edits."""
     found = find_benchmark_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a language model of six of seven folds."""
+    documents, held_out = read(spark, tables_dir, "documents"), fold_of("doc_id", 7) == 2
+    scores = score_texts(documents, documents.where(~held_out)).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, and how many are left without passages of 35 words that occur elsewhere."""
+    kept = drop_repeats(read(spark, tables_dir, "documents"), window=35)
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -80,4 +80,6 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str,
         byte_level_counts(tokenizer_path), "digest binary, n_tokens bigint")
     (counted.select("digest", F.lit(version).alias("tokenizer"), "n_tokens")
      .write.mode("append").parquet(cache_path))
-    return keys.join(cached(), "digest").select("id", "digest", "n_bytes", "n_tokens")
+    # Stored, so that Spark can split the join's partition of a text with very many copies.
+    counts = store(cached().join(keys.select("digest").distinct(), "digest", "left_semi"), "token-counts")
+    return keys.join(counts.hint("merge"), "digest").select("id", "digest", "n_bytes", "n_tokens")

@@ -181,7 +181,9 @@ def drop_repeats(documents: DataFrame, window: int = 35, id_col: str = "doc_id",
     texts = texts.select(F.xxhash64("id", "text").alias("key"), "id", "text")
     found = store(texts.select("key", "text").mapInArrow(
         find_stretches(window), "key bigint, start int, many int, anchor bigint, content bigint"), "stretches")
-    recurring = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored, so that Spark can split the join's partition of an anchor with very many stretches.
+    recurring = store(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                      "recurring-anchors")
     found = store(found.join(recurring.hint("merge"), "anchor", "left_semi"), "recurring-stretches")
 
     kinds = store(found.groupBy("anchor", "content").agg(

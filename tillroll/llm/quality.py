@@ -98,25 +98,28 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", sample_
         import pyarrow as pa
 
         for batch in batches:
-            counts = [term_counts(t.as_py()).tobytes() for t in batch["text"]]
+            counts = [term_counts(t.as_py()).astype(np.float16).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(counts, pa.binary())], ["label", "counts"])
 
     sample = labelled_sample(documents, labels, label, sample_rows, id_col, text_col)
     rows = sample.select("label", "text").mapInArrow(counted, "label int, counts binary").toPandas()
     if rows.empty:
         return NeighbourVote(*(np.zeros((0, 0), np.float32),) * 3, np.zeros(0), neighbours)
-    counts = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"]])
-    order = np.lexsort(counts[:, :8].T)
-    counts, known = counts[order], rows["label"].to_numpy(float)[order]
+    rows = rows.sort_values("counts", ignore_index=True)
+    counts = np.empty((len(rows), TERMS), np.float32)
+    for k, row in enumerate(rows["counts"]):
+        counts[k] = np.frombuffer(row, np.float16)
+    known = rows["label"].to_numpy(float)
+    del rows
     weights = np.log1p(len(counts) / (1 + (counts > 0).sum(0))).astype(np.float32)
-    # Eigenvectors of the small term-by-term or text-by-text product give the singular vectors.
-    weighted = counts * weights
-    values, left = np.linalg.eigh(weighted @ weighted.T)
-    top = slice(-min(dimensions, len(values)), None)
-    axes = (weighted.T @ left[:, top] / np.sqrt(np.maximum(values[top], 1e-6))).astype(np.float32)
-    model = NeighbourVote(weights, axes, np.zeros(0), known, neighbours)
-    model.vectors = model.place(counts)
-    return model
+    counts *= weights
+    # Subspace iteration finds the leading singular vectors without a square matrix.
+    axes = np.random.default_rng(0).standard_normal((TERMS, dimensions)).astype(np.float32)
+    for _ in range(12):
+        axes = np.linalg.qr(counts.T @ (counts @ axes))[0]
+    vectors = counts @ axes
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return NeighbourVote(weights, axes, vectors, known, neighbours)
 
 
 def score_quality(documents: DataFrame, model: NeighbourVote, id_col: str = "doc_id",

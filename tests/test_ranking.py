@@ -26,15 +26,6 @@ def test_global_ranks_match_brute_force(spark, pairs):
         assert got[i] == (1 + sum(x > a for x, _ in pairs), 1 + sum(y > b for _, y in pairs))
 
 
-def test_small_table_path_matches_ranges(spark):
-    df = spark.createDataFrame([(i, (i * 7) % 11, (i * 5) % 3) for i in range(60)] + [(99, None, 1)],
-                               "id int, a long, b long")
-    spec = {"ra": "a", "rb": "b"}
-    small = sorted(tuple(r) for r in global_ranks(df, spec, small_rows=1000).collect())
-    ranged = sorted(tuple(r) for r in global_ranks(df, spec, buckets=4).collect())
-    assert small == ranged
-
-
 def test_ascending_rank_and_nulls(spark):
     df = spark.createDataFrame([(1, 5), (2, 3), (3, 3), (4, None)], "id int, v long")
     got = {r["id"]: r["r"] for r in global_ranks(df, {"r": "v"}, descending=False, buckets=2).collect()}

@@ -2,8 +2,7 @@
 
 Prices arrive as doubles.  A line's value is the exact decimal product of
 quantity and price, rounded half-up to cents.  From there every sum is a
-sum of whole cents (a ``long``), which is exact, cheap and stays inside
-whole-stage code generation; means and ratios are rounded half-up with
+sum of whole cents, which is exact whatever the order of the lines; means and ratios are rounded half-up with
 integer arithmetic so no binary fraction can tip a half-cent the wrong way.
 """
 
@@ -12,25 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale used to read a double price as a decimal.  Spark turns a double into
-# a decimal through its shortest decimal text, so 2.55 becomes 2.55000000.
-PRICE_DECIMAL = "decimal(24,8)"
+# A double price becomes a decimal through its shortest decimal text, so 2.55
+# becomes exactly 2.55.  Doubles hold 17 digits: prices below ten thousand
+# million need many decimal places, larger ones few.
+SMALL_PRICE = "decimal(27,17)"
+LARGE_PRICE = "decimal(27,7)"
 PRICE_SCALE = 8
 
 
-def price_decimal(price: Column) -> Column:
-    """A double price as an exact decimal; null when it does not fit."""
-    return price.try_cast(PRICE_DECIMAL)
-
-
 def line_total(quantity: Column, price: Column) -> Column:
-    """quantity x price as an exact decimal, rounded half-up to 2 places."""
-    return F.round(quantity.cast("decimal(10,0)") * price_decimal(price), 2)
+    """quantity x price rounded half-up to 2 places, as a double.
+
+    The product is an exact decimal for prices below 1e20; a double of a
+    larger amount holds no cents, so there it is the plain product.
+    """
+    units = quantity.cast("decimal(10,0)")
+    return F.coalesce(F.round(units * price.try_cast(SMALL_PRICE), 2).cast("double"),
+                      F.round(units * price.try_cast(LARGE_PRICE), 2).cast("double"),
+                      quantity * price)
 
 
 def to_cents(amount: Column) -> Column:
-    """A two-place money value (double or decimal) as whole cents."""
-    return (amount.cast("decimal(20,2)") * 100).cast("long")
+    """A two-place money value (double or decimal) as whole cents (decimal, so
+    that the largest amounts fit)."""
+    return (amount.cast("decimal(36,2)") * 100).cast("decimal(38,0)")
 
 
 def cents_to_money(cents: Column) -> Column:
@@ -39,7 +43,7 @@ def cents_to_money(cents: Column) -> Column:
 
 
 def half_up_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` rounded half away from zero to an integer, as a long.
+    """``num / den`` rounded half away from zero to an integer, as a decimal.
 
     Both arguments must be integral.  The quotient is formed with exact
     decimal arithmetic, so it is right for any group size.  Null when
@@ -49,7 +53,7 @@ def half_up_ratio(num: Column, den: Column) -> Column:
     d = den.cast("decimal(38,0)")
     a = F.abs(n) * 2 + d
     b = d * 2
-    q = ((a - F.pmod(a, b)) / b).cast("long")
+    q = ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
@@ -67,7 +71,7 @@ def rounded_mean_cents(sum_cents: Column, count: Column) -> Column:
 
 def price_units(price: Column) -> Column:
     """A price as a whole number of 1e-8 units (decimal), for exact sums."""
-    return (price_decimal(price) * F.lit(10 ** PRICE_SCALE)).cast("decimal(38,0)")
+    return (price.cast("decimal(30,8)") * F.lit(10 ** PRICE_SCALE)).cast("decimal(38,0)")
 
 
 def rounded_mean_price(sum_price_units: Column, count: Column) -> Column:

@@ -112,7 +112,7 @@ def dedup_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
 def add_line_total(df: DataFrame) -> DataFrame:
     """``line_total``: exact quantity x price rounded half-up to cents."""
     return df.withColumn("line_total",
-                         money.line_total(F.col("quantity"), F.col("price")).cast("double"))
+                         money.line_total(F.col("quantity"), F.col("price")))
 
 
 def add_date_parts(df: DataFrame, ts: str = "invoicedate") -> DataFrame:
@@ -145,20 +145,12 @@ def cleaned_business_rows(bronze: DataFrame) -> DataFrame:
     """Valid lines with customer id and description filled, not yet deduplicated."""
     df = unify_business_columns(bronze)
     return (filter_valid_lines(df)
-            .withColumns({
-                "customer_id": clean_customer_id(F.col("customer_id")),
-                "description": F.coalesce(F.col("description"), F.lit(MISSING_DESCRIPTION)),
-            }))
+            .transform(fill_customer_id).transform(fill_description))
 
 
 def enrich(df: DataFrame, run_ts: datetime) -> DataFrame:
-    """Derived silver columns, added in one projection."""
-    return df.withColumns({
-        "line_total": money.line_total(F.col("quantity"), F.col("price")).cast("double"),
-        **calendar.date_parts(F.col("invoicedate")),
-        "is_cancelled": cancelled(F.col("invoice")),
-        "_silver_timestamp": run_timestamp(run_ts),
-    })
+    """Derived silver columns; Catalyst merges them into one projection."""
+    return stamp_layer(flag_cancelled(add_date_parts(add_line_total(df))), "silver", run_ts)
 
 
 def clean_to_silver(bronze: DataFrame, run_ts: datetime) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import calendar, money
 from tillroll.operators.clean import exclude_cancelled, stamp_layer
-from tillroll.operators.ranking import DEFAULT_BUCKETS, SMALL_TABLE_ROWS, global_ranks
+from tillroll.operators.ranking import DEFAULT_BUCKETS, global_ranks
 from tillroll.operators.stage import materialize
 
 GOLD_INPUT_COLUMNS = [
@@ -96,33 +96,24 @@ TOP_PRODUCTS_COLUMNS = [
 ]
 
 
-def top_products(lines: DataFrame, run_ts: datetime, buckets: int | None = DEFAULT_BUCKETS,
-                 small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+def top_products(lines: DataFrame, run_ts: datetime, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Every product with tied ranks by units and by revenue (1 + the number
     of products with a larger value), sorted by revenue rank.
 
     The per-product table is materialised once (it is read by the rank
     histogram and by both rank joins); the ranks themselves never gather
-    all products into one task once there are more than ``small_rows``
-    products (below that, one ordered window is quicker).
+    all products into one task.
     """
     metrics = materialize(product_metrics(lines))
-    ranked = global_ranks(metrics, {"rank_by_quantity": "total_quantity_sold",
-                                    "rank_by_revenue": "_cents"}, buckets=buckets,
-                          small_rows=small_rows)
+    ranked = rank_products(metrics, buckets)
     return sort_table(stamp_layer(ranked.select(*TOP_PRODUCTS_COLUMNS), "gold", run_ts), "top_products")
 
 
-def rank_by_quantity(products: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
-    """Tied rank by units sold, largest first (gaps after ties)."""
-    return global_ranks(products, {"rank_by_quantity": "total_quantity_sold"}, buckets=buckets)
-
-
-def rank_by_revenue(products: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
-    """Tied rank by two-place revenue, largest first (gaps after ties)."""
-    cents = products.withColumn("_rank_cents", money.to_cents(F.col("total_revenue")))
-    ranked = global_ranks(cents, {"rank_by_revenue": "_rank_cents"}, buckets=buckets)
-    return ranked.drop("_rank_cents")
+def rank_products(products: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Tied ranks by units sold and by revenue, largest first (gaps after ties)."""
+    units = products.withColumn("_units", F.col("total_quantity_sold").cast("decimal(38,0)"))
+    return global_ranks(units, {"rank_by_quantity": "_units", "rank_by_revenue": "_cents"},
+                        buckets=buckets).drop("_units")
 
 
 # The order each gold table is presented in, as (column, direction) pairs;

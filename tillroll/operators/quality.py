@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.operators.clean import (MISSING_DESCRIPTION, clean_customer_id,
                                      unify_business_columns, valid_line)
-from tillroll.operators.ranking import SMALL_TABLE_ROWS, cumulative_counts
+from tillroll.operators.ranking import cumulative_counts
+from tillroll.operators.stage import materialize
 from tillroll.schemas import BUSINESS_COLUMNS
 
 
@@ -157,8 +158,7 @@ def description_variants(lines: DataFrame) -> DataFrame:
 
 
 def late_lines(lines: DataFrame, source_col: str = "source_file",
-               arrival_col: str = "landed_at", suffix: str = ".csv",
-               small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+               arrival_col: str = "landed_at", suffix: str = ".csv") -> DataFrame:
     """Per landed file: lines dated before the previous file's arrival.
 
     Files are ordered by arrival time; a file's previous arrival is the
@@ -170,11 +170,11 @@ def late_lines(lines: DataFrame, source_col: str = "source_file",
     back to the lines without a broadcast hint.
     """
     rows = lines.filter(F.col(source_col).endswith(suffix))
-    files = rows.groupBy(F.col(source_col).alias("source_file")).agg(
-        F.min(arrival_col).alias("landed_at"))
+    files = materialize(rows.groupBy(F.col(source_col).alias("source_file")).agg(
+        F.min(arrival_col).alias("landed_at")))
     arrivals = (files.select(F.unix_micros("landed_at").alias("_t")).distinct()
                 .withColumn("_n", F.lit(1).cast("long")))
-    order = cumulative_counts(arrivals, "_t", "_n", small_rows=small_rows)
+    order = cumulative_counts(arrivals, "_t", "_n")
     ordinal = order.select("_t", F.col("_le").alias("_k"))
     previous = ordinal.select((F.col("_k") + 1).alias("_k"), F.col("_t").alias("_prev"))
     per_file = (files.withColumn("_t", F.unix_micros("landed_at"))

@@ -1,25 +1,20 @@
 """Global ranks and cumulative counts without a single-partition window.
 
 ``rank().over(Window.orderBy(...))`` moves every row into one task.  Here
-the same numbers come from a histogram of distinct values that is split into
-value ranges by sampled cut points:
+the same numbers come from a histogram of distinct values:
 
 1. count rows per distinct value (an aggregation with map-side combine, so
    a value shared by millions of rows is one histogram row);
-2. cut the sorted distinct values into ``buckets`` ranges with
-   ``percentile_approx`` (one small row of cut points per group);
-3. add up the rows of each range (``groups x buckets`` rows) and turn the
-   totals into offsets;
+2. let Spark deal the distinct values out in order (a range partitioning)
+   and store them with the number of their partition, their range;
+3. add up the rows of each range (one row per range) and turn the totals
+   into offsets;
 4. run the ordered window inside each range only, so every task sorts
    about ``distinct values / buckets`` rows.
 
-Equal values always fall in one range because the range is a function of
-the value.  The only broadcasts are the cut points and the range offsets,
-whose size is fixed by ``buckets`` and the number of groups.
-
-A caller holding a materialised table may pass ``small_rows``: the table is
-counted, and when it is no larger than that bound one ordered window (one
-task) is used instead, which is quicker for small tables.
+Equal values are one histogram row, so they are never in two ranges.  The
+only broadcast is the range offsets, whose size is fixed by ``buckets`` and
+the number of groups.
 """
 
 from __future__ import annotations
@@ -27,59 +22,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.stage import materialize
+
 DEFAULT_BUCKETS = None
-MIN_BUCKETS = 64
-# Up to this many rows, one task ranks or accumulates a materialised table
-# faster than the range method; beyond it the ranges keep tasks small.
-SMALL_TABLE_ROWS = 1_000_000
-_CUT_ACCURACY = 10_000
 
 
 def bucket_count(df: DataFrame, buckets: int | None) -> int:
-    """``buckets``, or by default the session's shuffle parallelism (at
-    least 64), so each range's window stays small as the cluster grows."""
-    if buckets:
-        return int(buckets)
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(MIN_BUCKETS))
-    try:
-        return max(MIN_BUCKETS, int(parts))
-    except ValueError:
-        return MIN_BUCKETS
+    """``buckets``, or by default the session's shuffle parallelism, so each
+    range's window stays small as the cluster grows."""
+    return int(buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def cumulative_counts(hist: DataFrame, value: str, count: str,
                       by: list[str] | None = None,
-                      buckets: int | None = DEFAULT_BUCKETS,
-                      small_rows: int = 0) -> DataFrame:
+                      buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``_le`` (rows of the group with a value <= this one) and
     ``_total`` (rows of the group) to a histogram.
 
     ``hist`` must hold each non-null ``value`` once per group with its row
     ``count``.  ``by`` names grouping columns with few, non-null values
-    (e.g. a measure name); they are broadcast with the cut points.  With
-    ``small_rows`` > 0 the histogram is counted first, and when it has at
-    most that many rows a plain ordered window per group is used.
+    (e.g. a measure name).
     """
     by = list(by or [])
-    if small_rows and hist.count() <= small_rows:
-        upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
-        return (hist.withColumn("_le", F.sum(count).over(upto))
-                    .withColumn("_total", F.sum(count).over(Window.partitionBy(*by))))
-    buckets = bucket_count(hist, buckets)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = hist.groupBy(*by).agg(
-        F.percentile_approx(value, probs, _CUT_ACCURACY).alias("_cuts"),
-        F.sum(count).alias("_total"),
-    )
-    joined = hist.join(F.broadcast(cuts), by) if by else hist.crossJoin(F.broadcast(cuts))
-    v = F.col(value)
-    ranged = joined.withColumn("_b", F.size(F.filter("_cuts", lambda c: c < v))).drop("_cuts")
-
-    totals = ranged.groupBy(*by, "_b").agg(F.sum(count).alias("_bn"))
-    below = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_b", F.coalesce(F.sum("_bn").over(below), F.lit(0)).alias("_below"))
+    dealt = hist.repartitionByRange(bucket_count(hist, buckets), *by, value)
+    ranged = materialize(dealt.withColumn("_b", F.spark_partition_id()))
 
+    below = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*by, "_b").agg(F.sum(count).alias("_bn"))
+               .select(*by, "_b", F.coalesce(F.sum("_bn").over(below), F.lit(0)).alias("_below"),
+                       F.sum("_bn").over(Window.partitionBy(*by)).alias("_total")))
     upto = (Window.partitionBy(*by, "_b").orderBy(value)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = ranged.withColumn("_le_in", F.sum(count).over(upto))
@@ -89,7 +60,7 @@ def cumulative_counts(hist: DataFrame, value: str, count: str,
 
 
 def global_ranks(df: DataFrame, ranks: dict[str, str], descending: bool = True,
-                 buckets: int | None = DEFAULT_BUCKETS, small_rows: int = 0) -> DataFrame:
+                 buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add one rank column per ``{out: value}`` pair: 1 + the number of rows
     with a strictly better value.
 
@@ -99,18 +70,7 @@ def global_ranks(df: DataFrame, ranks: dict[str, str], descending: bool = True,
     ranks cost one set of stages; the values must share one type.  The ranks
     are joined back on the value; a value shared by many rows is a skewed
     join key that adaptive execution splits.
-
-    ``small_rows`` > 0 counts ``df`` first (pass it only for a materialised
-    table): with at most that many rows, ``rank()`` over one ordered window
-    per rank is used instead.
     """
-    if small_rows and df.count() <= small_rows:
-        out = df
-        for name, value in ranks.items():
-            order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-            out = out.withColumn(name, F.when(F.col(value).isNotNull(),
-                                              F.rank().over(Window.orderBy(order))).cast("int"))
-        return out
     cells = F.array(*[F.struct(F.lit(out).alias("_measure"), F.col(value).alias("_value"))
                       for out, value in ranks.items()])
     hist = (df.select(F.explode(cells).alias("_c")).select("_c.*")
@@ -125,9 +85,3 @@ def global_ranks(df: DataFrame, ranks: dict[str, str], descending: bool = True,
             F.col("_value").alias(value), F.col("_rank").alias(name))
         out = out.join(one, value, "left")
     return out.select(*df.columns, *ranks)
-
-
-def global_rank(df: DataFrame, value: str, out: str, descending: bool = True,
-                buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out``: 1 + the number of rows with a strictly better value."""
-    return global_ranks(df, {out: value}, descending, buckets)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.operators.clean import exclude_anonymous, stamp_layer
-from tillroll.operators.ranking import DEFAULT_BUCKETS, SMALL_TABLE_ROWS, cumulative_counts
+from tillroll.operators.ranking import DEFAULT_BUCKETS, cumulative_counts
 from tillroll.operators.stage import materialize
 
 MEASURES = ["recency_days", "frequency", "monetary_value"]
@@ -44,34 +44,33 @@ def reference_date(lines: DataFrame) -> DataFrame:
     return lines.agg(F.max("invoicedate").alias("reference_date"))
 
 
-def customer_rfm(lines: DataFrame, as_of: datetime | None = None,
-                 materialized: bool = False) -> DataFrame:
+def customer_rfm(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One row per identified customer with the nine RFM columns.
 
     Lines are aggregated once per customer id, the anonymous id included;
     the reference date is the latest purchase over those groups (a one-row
     aggregate of the small per-customer table, joined by broadcast), and the
-    anonymous group is dropped afterwards.  Nothing is collected to the
-    driver.  ``materialized`` stores the per-customer table once, for
-    callers that read the result more than once.
+    anonymous group is dropped afterwards.  The per-customer table is stored
+    once, so the lines are read once however often the result is.  ``as_of``
+    is a wall-clock time; a time zone on it is ignored.
     """
-    per_customer = lines.groupBy("customer_id").agg(
+    per_customer = materialize(lines.groupBy("customer_id").agg(
         F.max("invoicedate").alias("last_purchase"),
         F.min("invoicedate").alias("first_purchase"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("line_cents").alias("_cents"),
         F.count(F.lit(1)).alias("total_items_purchased"),
         F.count_distinct("country").alias("countries_purchased_from"),
-    )
-    if materialized:
-        per_customer = materialize(per_customer)
+    ))
     identified = exclude_anonymous(per_customer)
     if as_of is None:
         ref_row = per_customer.agg(F.max("last_purchase").alias("reference_date"))
         with_ref = identified.crossJoin(F.broadcast(ref_row))
         ref = F.col("reference_date")
     else:
-        with_ref, ref = identified, F.lit(as_of).cast("timestamp_ntz")
+        # Through text, because a Python datetime would be read in the local time zone.
+        text = as_of.replace(tzinfo=None).isoformat(sep=" ")
+        with_ref, ref = identified, F.lit(text).cast("timestamp_ntz")
     return with_ref.select(
         "customer_id",
         F.datediff(F.to_date(ref), F.to_date("last_purchase")).cast("int").alias("recency_days"),
@@ -95,14 +94,12 @@ def _all_measures(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
     return names.join(cuts, "measure", "left").select("measure", "q1", "q2", "q3")
 
 
-def exact_quartile_cuts(rfm: DataFrame, buckets: int | None = DEFAULT_BUCKETS,
-                        small_rows: int = 0) -> DataFrame:
+def exact_quartile_cuts(rfm: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Exact discrete quartiles: the smallest value v with at least p*n
     customers at or below it.  Computed from distributed cumulative counts,
     so no task ever holds all values of a measure."""
     hist = _measures_long(rfm).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_n"))
-    cum = cumulative_counts(hist, "value", "_n", by=["measure"], buckets=buckets,
-                            small_rows=small_rows)
+    cum = cumulative_counts(hist, "value", "_n", by=["measure"], buckets=buckets)
     cuts = cum.groupBy("measure").agg(*[
         F.min(F.when(F.col("_le") >= F.col("_total") * F.lit(p), F.col("value"))).alias(f"q{i}")
         for i, p in enumerate(QUARTILES, start=1)
@@ -123,11 +120,10 @@ def approx_quartile_cuts(rfm: DataFrame, relative_error: float = 0.05) -> DataFr
 
 
 def quartile_cuts(rfm: DataFrame, relative_error: float = 0.05,
-                  buckets: int | None = DEFAULT_BUCKETS, small_rows: int = 0) -> DataFrame:
-    """(measure, q1, q2, q3); ``relative_error`` 0 means exact.
-    ``small_rows`` as in :func:`cumulative_counts` (for a materialised input)."""
+                  buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """(measure, q1, q2, q3); ``relative_error`` 0 means exact."""
     if relative_error <= 0:
-        return exact_quartile_cuts(rfm, buckets, small_rows)
+        return exact_quartile_cuts(rfm, buckets)
     return approx_quartile_cuts(rfm, relative_error)
 
 
@@ -176,12 +172,15 @@ def rfm_segments(scored: DataFrame) -> DataFrame:
                   .withColumn("customer_segment", segment_name(F.col("rfm_score"))))
 
 
-def customer_metrics(lines: DataFrame, run_ts: datetime, relative_error: float = 0.05,
+def customer_metrics(lines: DataFrame, run_ts: datetime, relative_error: float = 0.0,
                      as_of: datetime | None = None,
-                     buckets: int | None = DEFAULT_BUCKETS,
-                     small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """The gold customer table: RFM metrics, scores and segment."""
-    rfm = customer_rfm(lines, as_of, materialized=True)
-    cuts = quartile_cuts(rfm, relative_error, buckets, small_rows=small_rows)
+                     buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """The gold customer table: RFM metrics, scores and segment.
+
+    Quartiles are exact by default, so the scores do not depend on how the
+    lines are partitioned; approximate ones may differ from run to run.
+    """
+    rfm = customer_rfm(lines, as_of)
+    cuts = quartile_cuts(rfm, relative_error, buckets)
     scored = rfm_segments(rfm_scores(rfm, cuts))
     return stamp_layer(scored.select(*RFM_COLUMNS, *SCORE_COLUMNS), "gold", run_ts)

@@ -13,13 +13,15 @@ folder below the session's shared checkpoint folder.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import money
 from tillroll.functions.names import normalized_names
-from tillroll.operators import clean, marts, quality, reports, rfm
-from tillroll.plans.jobs import build_gold, write_silver
+from tillroll.operators import analysis, clean, marts, quality, reports, rfm
+from tillroll.plans.jobs import build_gold, build_silver, stored_bronzes, write_bronze, write_silver
 from tillroll.plans.layout import Lake
 from tillroll.plans.maintenance import partition_counts
 from tillroll.plans.merge import merge_into_silver
@@ -90,8 +92,8 @@ def daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold customer table against approximate quartiles (rank error 0.05)."""
-    df = rfm.customer_metrics(gold_input(spark, tables_dir), DEFAULT_RUN_TS, 0.05)
+    """Gold customer table, written and read back."""
+    df = rfm.customer_metrics(gold_input(spark, tables_dir), DEFAULT_RUN_TS)
     return _store_gold(spark, "customer_metrics", df, ["customer_id"])
 
 
@@ -119,12 +121,12 @@ def quartile_cuts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    customers = rfm.customer_metrics(gold_input(spark, tables_dir), DEFAULT_RUN_TS, 0.05)
+    customers = rfm.customer_metrics(gold_input(spark, tables_dir), DEFAULT_RUN_TS)
     return reports.segment_distribution(customers)
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    customers = rfm.customer_metrics(gold_input(spark, tables_dir), DEFAULT_RUN_TS, 0.05)
+    customers = rfm.customer_metrics(gold_input(spark, tables_dir), DEFAULT_RUN_TS)
     return reports.segment_summary(customers)
 
 
@@ -285,6 +287,57 @@ def incremental_silver_merge(spark: SparkSession, tables_dir: str,
         *BUSINESS_COLUMNS, "line_total", "invoice_year", "invoice_month", "is_cancelled")
 
 
+# --- analyses ----------------------------------------------------------------
+
+def net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per product after returns."""
+    rows = bronze(spark, tables_dir)
+    return analysis.net_sales(clean.clean_to_silver(rows, DEFAULT_RUN_TS), analysis.returned_lines(rows))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returning customers and their spending by month of first purchase."""
+    return analysis.cohort_retention(gold_input(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that share at least one in a hundred invoices."""
+    return analysis.bought_together(gold_input(spark, tables_dir))
+
+
+def unicode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptions that occur in several Unicode forms."""
+    return analysis.unicode_variants(silver(spark, tables_dir))
+
+
+# The column of each stored table that adds up to its revenue.
+REVENUE_COLUMNS = {"silver": "line_total", "sales_by_country": "total_revenue", "top_products": "total_revenue",
+                   "customer_metrics": "monetary_value", "daily_trends": "daily_revenue"}
+
+
+def table_revenue(name: str, df: DataFrame) -> DataFrame:
+    """One row: the table's name, rows and revenue (null for bronze)."""
+    if name not in REVENUE_COLUMNS:
+        revenue = F.lit(None).cast("double")
+    else:
+        cents = money.to_cents(F.col(REVENUE_COLUMNS[name]))
+        cents = F.when(~F.col("is_cancelled"), cents) if name == "silver" else cents
+        revenue = money.cents_to_money(F.coalesce(F.sum(cents), F.lit(0)))
+    return df.agg(F.count("*").alias("row_count"), revenue.alias("revenue")).select(
+        F.lit(name).alias("table_name"), "row_count", "revenue")
+
+
+def refresh_both_writers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver and gold from a lake that holds the landing load's and the copy path's bronze."""
+    lake = _lake(spark, "both-writers")
+    write_bronze(bronze(spark, tables_dir), lake)
+    write_table(table(spark, tables_dir, "copied_lines"), lake.bronze_copy, history=lake.history, table_name="bronze_copy")
+    build_silver(spark, lake, DEFAULT_RUN_TS)
+    build_gold(spark, lake, DEFAULT_RUN_TS)
+    stored = {**lake.tables(), **stored_bronzes(spark, lake)}
+    return reduce(DataFrame.unionByName, [table_revenue(n, read_table(spark, p)) for n, p in stored.items()])
+
+
 # --- landing -------------------------------------------------------------------
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,19 +11,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.clean import add_lineage, clean_to_silver
+from tillroll.operators.clean import add_lineage, clean_to_silver, unify_business_columns
 from tillroll.operators.marts import daily_trends, gold_lines, sales_by_country, top_products
 from tillroll.operators.rfm import customer_metrics
 from tillroll.plans.layout import Lake
 from tillroll.schemas import BRONZE_COLUMNS, BRONZE_PARTITION, GOLD_TABLES, SILVER_PARTITION
-from tillroll.sources.catalog import VIEW_NAMES, register_view
+from tillroll.sources.catalog import VIEW_NAMES, register_view, register_views
 from tillroll.sources.csv import BACKSLASH, read_csv_typed
+from tillroll.sources.fs import path_exists
 from tillroll.sources.tables import read_table, stored_schema, write_table
 from tillroll.session import resolve_run_ts
 
@@ -65,10 +67,27 @@ def write_silver(silver: DataFrame, lake: Lake) -> int:
                        history=lake.history, table_name="silver")
 
 
+def stored_bronzes(spark: SparkSession, lake: Lake) -> dict[str, str]:
+    """Name and path of each bronze table the lake holds: the landing load's,
+    the arrival stream's and the copy path's."""
+    paths = {"bronze": lake.bronze, "bronze_arrivals": lake.bronze_arrivals, "bronze_copy": lake.bronze_copy}
+    # An unfinished bronze is named too, so that reading it fails instead of leaving its rows out.
+    found = {name: path for name, path in paths.items() if path_exists(spark, path)}
+    return found or {"bronze": lake.bronze}
+
+
+def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
+    """All stored bronze rows under silver's column names; rows of the copy
+    path have no lineage."""
+    parts = [unify_business_columns(read_table(spark, path, lake.fmt))
+             for path in stored_bronzes(spark, lake).values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def build_silver(spark: SparkSession, lake: Lake, run_ts: datetime) -> int:
     """Bronze -> silver: clean, fill, deduplicate, enrich; replace silver
     (partitioned by invoice year and month) and register its view."""
-    silver = clean_to_silver(read_table(spark, lake.bronze, lake.fmt), run_ts)
+    silver = clean_to_silver(read_bronze(spark, lake), run_ts)
     rows = write_silver(silver, lake)
     register_view(spark, VIEW_NAMES["silver"], lake.silver, lake.fmt)
     return rows
@@ -83,13 +102,13 @@ GOLD_BUILDERS: dict[str, Callable[[DataFrame, datetime, float], DataFrame]] = {
 
 
 def gold_tables(lines: DataFrame, run_ts: datetime,
-                relative_error: float = 0.05) -> dict[str, DataFrame]:
+                relative_error: float = 0.0) -> dict[str, DataFrame]:
     """The four gold tables over non-cancelled silver lines."""
     return {name: build(lines, run_ts, relative_error) for name, build in GOLD_BUILDERS.items()}
 
 
 def build_gold(spark: SparkSession, lake: Lake, run_ts: datetime,
-               relative_error: float = 0.05, parallel: int = 4) -> DataFrame:
+               relative_error: float = 0.0, parallel: int = 4) -> DataFrame:
     """Silver -> the four gold tables, all stamped with ``run_ts``.
 
     Silver is read once: the nine columns gold needs are persisted (memory,
@@ -157,9 +176,10 @@ SUMMARY_SCHEMA = T.StructType([
 
 def layer_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every stored table read back: layer, name, format, rows, columns, path.
-    The six counts run as one Spark job."""
+    The counts run as one Spark job."""
     parts = []
-    for name, path in lake.tables().items():
+    others = {name: path for name, path in lake.tables().items() if name != "bronze"}
+    for name, path in {**stored_bronzes(spark, lake), **others}.items():
         df = read_table(spark, path, lake.fmt)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(lake.layer(name)).alias("layer"), F.lit(name).alias("table_name"),
@@ -171,6 +191,13 @@ def layer_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     return out
 
 
+def register_lake(spark: SparkSession, lake: Lake) -> list[str]:
+    """Register the six session views over whatever bronzes the lake holds."""
+    read_bronze(spark, lake).createOrReplaceTempView(VIEW_NAMES["bronze"])
+    others = {name: path for name, path in lake.tables().items() if name != "bronze"}
+    return [VIEW_NAMES["bronze"], *register_views(spark, others, lake.fmt)]
+
+
 def stored_tables(spark: SparkSession, lake: Lake) -> dict[str, tuple[str, list[str]]]:
     """Stored tables with their partition columns, for catalog registration."""
     return {name: (path, lake.partitioning(name)) for name, path in lake.tables().items()

@@ -18,6 +18,16 @@ class Lake:
     def bronze(self) -> str:
         return f"{self.root}/bronze/online_retail"
 
+    @property
+    def bronze_arrivals(self) -> str:
+        """Bronze rows that the arrival stream stored."""
+        return f"{self.root}/bronze/arrivals"
+
+    @property
+    def bronze_copy(self) -> str:
+        """Bronze rows that the column-mapping copy stored, under its own names."""
+        return f"{self.root}/bronze/copied"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver/online_retail"
@@ -31,7 +41,7 @@ class Lake:
         return f"{self.root}/_audit/history"
 
     def tables(self) -> dict[str, str]:
-        """Table name -> path, in layer order."""
+        """Table name -> path of the tables that a full refresh writes, in layer order."""
         out = {"bronze": self.bronze, "silver": self.silver}
         out.update({name: self.gold(name) for name in GOLD_TABLES})
         return out
@@ -40,4 +50,4 @@ class Lake:
         return {"bronze": BRONZE_PARTITION, "silver": SILVER_PARTITION}.get(table, [])
 
     def layer(self, table: str) -> str:
-        return table if table in ("bronze", "silver") else "gold"
+        return "bronze" if table.startswith("bronze") else "silver" if table == "silver" else "gold"

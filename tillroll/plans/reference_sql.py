@@ -444,7 +444,70 @@ ORDER BY p.landed_at, p.source_file"""
 
 # Query name -> reference SQL, for every table-folder job whose result is
 # fully determined by its inputs.
+NET_SALES_SQL = SILVER_WITH + f""",
+back AS (
+  SELECT DISTINCT invoice, stockcode, COALESCE(description, 'NO DESCRIPTION') AS description, quantity, invoicedate,
+         price, COALESCE(TRY_CAST(CASE WHEN {is_nan('customer_id')} THEN NULL ELSE trunc(customer_id) END AS INTEGER), -1)
+           AS customer_id, country
+  FROM bronze
+  WHERE starts_with(invoice, 'C') AND quantity < 0 AND price > 0 AND NOT {is_nan('price')} AND NOT isinf(price)
+),
+flows AS (
+  SELECT date_trunc('month', invoicedate) AS month, stockcode, quantity AS sold,
+         CAST(line_total AS DECIMAL(20, 2)) AS gross, 0 AS returned, 0 AS refunds
+  FROM silver WHERE NOT is_cancelled
+  UNION ALL
+  SELECT date_trunc('month', invoicedate), stockcode, 0, 0, -quantity,
+         round(CAST(-quantity AS DECIMAL(38, 8)) * CAST(price AS DECIMAL(24, 8)), 2) FROM back
+)
+SELECT CAST(month AS DATE) AS month, stockcode, CAST(sum(sold) AS BIGINT) AS units_sold,
+       CAST(sum(gross) AS DOUBLE) AS gross_revenue, CAST(sum(returned) AS BIGINT) AS units_returned,
+       CAST(sum(refunds) AS DOUBLE) AS refunds, CAST(sum(gross) - sum(refunds) AS DOUBLE) AS net_revenue
+FROM flows GROUP BY month, stockcode"""
+
+COHORT_RETENTION_SQL = LINES_WITH + """,
+purchases AS (
+  SELECT customer_id, date_trunc('month', invoicedate) AS month, cents,
+         min(date_trunc('month', invoicedate)) OVER (PARTITION BY customer_id) AS cohort
+  FROM lines WHERE customer_id != -1 AND invoicedate IS NOT NULL
+),
+sizes AS (SELECT cohort, count(DISTINCT customer_id) AS size FROM purchases GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       size AS cohort_size, count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / size AS retention, CAST(sum(cents) AS DOUBLE) / 100 AS revenue
+FROM purchases JOIN sizes USING (cohort) GROUP BY cohort, month, size"""
+
+BOUGHT_TOGETHER_SQL = LINES_WITH + """,
+items AS (SELECT DISTINCT invoice, stockcode FROM lines WHERE invoice IS NOT NULL AND stockcode IS NOT NULL),
+total AS (SELECT count(DISTINCT invoice) AS n FROM items),
+products AS (SELECT stockcode, count(*) AS n FROM items GROUP BY stockcode),
+pairs AS (
+  SELECT a.stockcode, b.stockcode AS with_stockcode, count(*) AS baskets
+  FROM items a JOIN items b ON a.invoice = b.invoice AND a.stockcode != b.stockcode GROUP BY ALL
+)
+SELECT pairs.stockcode, with_stockcode, baskets, baskets / total.n AS support, baskets / a.n AS confidence,
+       (baskets / a.n) / (b.n / total.n) AS lift
+FROM pairs CROSS JOIN total JOIN products a ON a.stockcode = pairs.stockcode
+JOIN products b ON b.stockcode = with_stockcode
+WHERE baskets * 100 >= total.n"""
+
+UNICODE_VARIANTS_SQL = SILVER_WITH + """,
+forms AS (SELECT *, nfc_normalize(description) AS composed FROM silver),
+keys AS (
+  SELECT composed, count(*) AS merged FROM (
+    SELECT DISTINCT composed, invoice, stockcode, quantity, invoicedate, price, customer_id, country FROM forms)
+  GROUP BY composed
+)
+SELECT composed AS description, count(DISTINCT description) AS spellings, count(*) AS line_count,
+       count(*) - any_value(merged) AS rows_merged
+FROM forms JOIN keys USING (composed) GROUP BY composed HAVING count(DISTINCT description) > 1"""
+
+
 REFERENCE_SQL = {
+    "net_sales": NET_SALES_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
+    "unicode_variants": UNICODE_VARIANTS_SQL,
     "sales_by_country": SALES_BY_COUNTRY_SQL,
     "top_products": TOP_PRODUCTS_SQL,
     "daily_trends": DAILY_TRENDS_SQL,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tillroll.sources.fs import path_exists, read_text, write_text
+from tillroll.sources.fs import path_exists, read_text, touch, write_text
 
 SCHEMA_DIR = "_table_schema"
 
@@ -156,6 +156,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     return rows
 
 
+def mark_complete(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Make a folder that grows by batches readable as a table."""
+    _write_schema(spark, path, schema)
+    touch(spark, f"{path}/_SUCCESS")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS") and path_exists(spark, f"{path}/{SCHEMA_DIR}")
 

@@ -109,7 +109,8 @@ def compare_tiles(radius: int, rows_at_once: int = 4_000_000):
         step = max(1, rows_at_once // max(1, len(home)))
         for start in range(0, len(others), step):
             part = others[start : start + step]
-            near = np.bitwise_count(home[:, None] ^ part[None, :]) <= radius
+            # Unsigned, because numpy counts the bits of a signed number's absolute value.
+            near = np.bitwise_count((home[:, None] ^ part[None, :]).view(np.uint64)) <= radius
             i, j = np.nonzero(near)
             keep = home[i] < part[j] if same else slice(None)
             yield home[i[keep]], part[j[keep]]
@@ -145,14 +146,14 @@ def compare_tiles(radius: int, rows_at_once: int = 4_000_000):
     return run
 
 
-def near_fingerprints(prints: DataFrame, radius: int, tile_rows: int = 50_000) -> DataFrame:
+def near_fingerprints(prints: DataFrame, radius: int, block_rows: int = 35_000_000) -> DataFrame:
     """All pairs ``a``, ``b`` of distinct fingerprints that differ in at most ``radius`` bits.
 
-    ``prints`` holds distinct fingerprints.  ``tile_rows`` is the number of
-    fingerprints of a busy tile that are compared by one task.
+    ``prints`` holds distinct fingerprints.  Every tile gets another block for
+    each ``block_rows`` of them; the busiest tile of evenly spread fingerprints
+    holds a seven-hundredth, so its blocks stay at about 50,000 rows.
     """
-    # The busiest tile of evenly spread fingerprints holds a seven-hundredth of them.
-    blocks = max(1, -(-prints.count() // (700 * tile_rows)))
+    blocks = max(1, -(-prints.count() // block_rows))
     tiles = prints.mapInArrow(into_tiles(radius, blocks), "tile bigint, fingerprint bigint, home boolean")
     together = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("home"))
     return together.mapInArrow(compare_tiles(radius), "a bigint, b bigint")

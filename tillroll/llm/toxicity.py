@@ -85,7 +85,7 @@ class ToxicityModel:
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = 12_000,
-        least_z: float = 4.0, prior: float = 500.0, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+        least_z: float = 3.6, prior: float = 20.0, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents: two thirds for the words, the rest for calibration."""
 
     def count_forms(batches: Iterator) -> Iterator:

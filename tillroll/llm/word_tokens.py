@@ -24,7 +24,7 @@ class WordCache:
     over, and the generation before it goes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], most_words: int = 250_000,
+    def __init__(self, encode: Callable[[list[str]], list], most_words: int = 400_000,
                  most_chars: int = 8_000_000):
         self.encode, self.most_words, self.most_chars = encode, most_words, most_chars
         self.now: dict = {}

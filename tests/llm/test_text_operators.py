@@ -210,3 +210,18 @@ def test_warc_derivatives_refer_to_their_source():
     assert warc.digest(b"One & two\nthree") == conversion[5]
     assert [warc.derivatives(x) for x in (None, b"", record[:150], record.replace(b"response", b"request"))] == [[]] * 4
 
+
+
+@pytest.mark.parametrize("unclosed", ["<!-- a ", "<p ", "<b ", "<script "])
+def test_unclosed_markup_ends_with_the_page(unclosed):
+    # Made-up broken pages; quadratic matching would take minutes on them.
+    assert warc.plain_text("<p>before</p>" + unclosed * 100_000) == "before"
+
+
+@pytest.mark.parametrize("charset", [b"idna", b"no-such-set", b"base64"])
+def test_unusable_character_sets_are_read_as_utf8(charset):
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain; charset=" + charset + "\r\n\r\né".encode()
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: "
+    made = warc.derivatives(head + str(len(block)).encode() + b"\r\n\r\n" + block)
+    assert made[1][5] == warc.digest("é".encode())
+    assert warc.derivatives(head + b"9" * 5000 + b"\r\n\r\n" + block) == []

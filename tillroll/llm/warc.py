@@ -10,7 +10,8 @@ same records.
 Defined results for odd input: null, cut-off and unparseable records, and
 records other than responses, have no derivatives; a response without an HTTP
 head is taken as plain content; empty bodies yield an empty conversion record;
-repeated records yield repeated derivatives; an empty table gives an empty
+an unknown character set is read as UTF-8; an unclosed tag, comment or script
+ends with the page; repeated records yield repeated derivatives; an empty table gives an empty
 result; further columns are ignored.
 """
 
@@ -30,10 +31,11 @@ from pyspark.sql import functions as F
 
 SCHEMA = ("record_id string, record_type string, refers_to string, target_uri string, date string, "
           "block_digest string, record binary")
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Markup that is never closed ends with the page, so each pattern passes over it once.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BLOCK = re.compile(r"<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)"
-                   r"|br|hr)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
+                   r"|br|hr)\b[^>]*>?", re.I)
+TAG = re.compile(r"</?[a-z!?][^>]*>?", re.I)
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -81,7 +83,7 @@ def derivatives(record: bytes | None) -> list[tuple]:
     warc = {n.lower(): v for n, v in source}
     length = warc.get("content-length", "")
     if not (found and head.startswith(b"WARC/") and warc.get("warc-type", "").lower() == "response"
-            and warc.get("warc-record-id") and length.isdecimal() and int(length) <= len(rest)):
+            and warc.get("warc-record-id") and re.fullmatch("[0-9]{1,18}", length) and int(length) <= len(rest)):
         return []
     block = rest[: int(length)]
     http_head, found, body = block.partition(b"\r\n\r\n")
@@ -105,7 +107,7 @@ def derivatives(record: bytes | None) -> list[tuple]:
         named = CHARSET.search(kind.encode()) or CHARSET.search(body[:2048])
         try:
             page = body.decode(named[1].decode() if named else "utf-8", "replace")
-        except LookupError:
+        except (LookupError, UnicodeError):
             page = body.decode("utf-8", "replace")
         text = (page if kind.startswith("text/plain") else plain_text(page)).encode()
         made.append(("conversion", "text/plain; charset=utf-8", text))

@@ -10,9 +10,9 @@ same records.
 Defined results for odd input: null, cut-off and unparseable records, and
 records other than responses, have no derivatives; a response without an HTTP
 head is taken as plain content; empty bodies yield an empty conversion record;
-an unknown character set is read as UTF-8; an unclosed tag, comment or script
-ends with the page; repeated records yield repeated derivatives; an empty table gives an empty
-result; further columns are ignored.
+an unusable character set is read as UTF-8; an unclosed tag, comment or script
+ends with the page; repeated records yield repeated derivatives; an empty table
+gives an empty result; further columns are ignored.
 """
 
 from __future__ import annotations

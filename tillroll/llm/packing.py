@@ -210,5 +210,4 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id
     """
     pieces = token_pieces(documents, tokenizer_path, capacity, end_id, id_col, text_col)
     pieces = store(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
-    places = place_pieces(pieces, capacity)
     return pieces.join(place_pieces(pieces, capacity), "row").drop("row")

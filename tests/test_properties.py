@@ -28,28 +28,29 @@ def test_funnel_adds_up(spark, tables_odd):
 def test_exact_results_ignore_partitioning(spark, tables_odd):
     lines = from_tables.gold_input(spark, tables_odd)
     shapes = [lines.repartition(1), lines.repartition(13, "invoice"), lines.repartition(5, "country")]
-    # The range method with different range counts, and the small-table
-    # window (small_rows), must all agree.
-    cuts = [sorted(tuple(r) for r in rfm.quartile_cuts(rfm.customer_rfm(x), 0.0, buckets=b,
-                                                       small_rows=s).collect())
-            for x, b, s in zip(shapes, (2, 7, 64), (0, 0, 10 ** 6))]
+    # One range, which is a single ordered window, and many ranges must agree.
+    cuts = [sorted(tuple(r) for r in rfm.quartile_cuts(rfm.customer_rfm(x), 0.0, buckets=b).collect())
+            for x, b in zip(shapes, (1, 7, 64))]
     assert cuts[0] == cuts[1] == cuts[2]
-    ranks = [sorted((tuple(r) for r in marts.top_products(x, from_tables.DEFAULT_RUN_TS, buckets=b, small_rows=s)
+    ranks = [sorted((tuple(r) for r in marts.top_products(x, from_tables.DEFAULT_RUN_TS, buckets=b)
                     .select("stockcode", "description", "rank_by_quantity", "rank_by_revenue").collect()), key=str)
-             for x, b, s in zip(shapes, (3, 16, 64), (0, 0, 10 ** 6))]
+             for x, b in zip(shapes, (1, 16, 64))]
     assert ranks[0] == ranks[1] == ranks[2]
     money = [x.agg(F.sum("line_cents")).first()[0] for x in shapes]
     assert money[0] == money[1] == money[2]
 
 
-def test_late_lines_independent_of_zone_and_path(spark, tables_odd):
+def test_late_lines_independent_of_zone_and_ranges(spark, tables_odd):
     lines = from_tables.landed_lines(spark, tables_odd)
-    small = sorted(map(tuple, quality.late_lines(lines).collect()), key=str)
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    ranged = sorted(map(tuple, quality.late_lines(lines).collect()), key=str)
+    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        ranged = sorted(map(tuple, quality.late_lines(lines, small_rows=0).collect()), key=str)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        single = sorted(map(tuple, quality.late_lines(lines).collect()), key=str)
     finally:
-        spark.conf.set("spark.sql.session.timeZone", zone)
-    assert [r[3:] for r in small] == [r[3:] for r in ranged]
-    assert sum(r[4] for r in small) > 0
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [r[3:] for r in ranged] == [r[3:] for r in single]
+    assert sum(r[4] for r in ranged) > 0

@@ -182,6 +182,17 @@ def test_repeated_passages(spark, window):
     assert repeats.drop_repeats(documents(spark, []), window).count() == 0
 
 
+def test_a_notice_in_every_document(spark):
+    # A made-up notice; the hash of its eight middle words is so small that they represent all windows around them.
+    around = " ".join(f"line{k}" for k in range(31))
+    notice = f"{around} notice 18530 all rights reserved by the owner {around}"
+    own = "concat_ws(' ', transform(sequence(1, 31), k -> concat('{0}', doc_id, '_', k)))"
+    docs = spark.range(18_000).withColumnRenamed("id", "doc_id").selectExpr(
+        "doc_id", f"concat_ws(' ', {own.format('a')}, '{notice}', {own.format('b')}) as text")
+    got = repeats.drop_repeats(docs, 70).groupBy("n_words", "n_removed").count().collect()
+    assert [tuple(r) for r in got] == [(132, 70, 18_000)]
+
+
 def test_language_model_is_normalised_and_counts_exactly(spark):
     pick = random.Random(7)
     vocabulary = [f"w{k}" for k in range(60)]

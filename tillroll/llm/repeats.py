@@ -9,11 +9,9 @@ anchor.  Neighbouring windows with the same anchor form a stretch.  Anchors are
 counted over the whole corpus; one that occurs once confirms that none of its
 windows repeats, and one whose stretches are all alike confirms that all do.
 Where the stretches of an anchor differ, at the edges of copied passages, their
-distinct texts are dealt out by anchor.  Each task confirms the phrases that
-recur, compiles them into an Aho-Corasick automaton, one code per word, and
-streams the stretches through it to locate every occurrence.  No automaton has
-to hold the phrases of the whole corpus, and no document has to pass through
-more automata than it has anchors.
+distinct versions are split into single windows, which are counted by anchor and
+hash.  Counts are summed before they are dealt out, so no task has to hold all
+stretches of an anchor, however many documents share it.
 
 Defined results for odd input: null and empty texts have no words; texts shorter
 than a window keep all words; repeated rows are copies of each other; an empty
@@ -22,7 +20,6 @@ table gives an empty result; further columns are ignored.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +34,20 @@ FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
+def span_hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """Hash of the ``lengths`` words from each start on, from the words' hashes."""
+    powers = np.cumprod(np.full(len(words), FACTOR, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
+    back = np.cumprod(np.full(len(words), INVERSE, np.uint64))
+    return (sums[starts + lengths] - sums[starts]) * back[starts]
+
+
+def word_hashes() -> WordCache:
+    import xxhash
+
+    return WordCache(lambda words: [xxhash.xxh64_intdigest(w, 7) for w in words])
+
+
 def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Start, number of windows, anchor and content hash of each stretch, from the words' hashes."""
     if len(words) < window:
@@ -52,19 +63,15 @@ def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     anchors = choices.argmin(1) + np.arange(len(choices))
     starts = np.flatnonzero(np.diff(anchors, prepend=-1))
     many = np.diff(starts, append=len(anchors))
-    powers = np.cumprod(np.full(len(words), FACTOR, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
-    back = np.cumprod(np.full(len(words), INVERSE, np.uint64))
-    content = (sums[starts + many + window - 1] - sums[starts]) * back[starts] + many.astype(np.uint64)
+    content = span_hashes(words, starts, many + window - 1) + many.astype(np.uint64)
     return starts, many, phrases[anchors[starts]].view(np.int64), content.view(np.int64)
 
 
 def find_stretches(window: int):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        import xxhash
 
-        cache = WordCache(lambda words: [xxhash.xxh64_intdigest(w, 7) for w in words])
+        cache = word_hashes()
         for batch in batches:
             for first in range(0, batch.num_rows, 128):
                 part = batch.slice(first, 128)
@@ -81,66 +88,28 @@ def find_stretches(window: int):
     return run
 
 
-def cut_stretches(window: int):
-    """The words of the wanted stretches of each document."""
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        schema = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("copies", pa.int64()), ("text", pa.binary())])
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words = batch["text"][row].as_py().encode("utf-8", "surrogatepass").split()
-                yield pa.RecordBatch.from_pylist(
-                    [{"anchor": w["anchor"], "content": w["content"], "copies": w["copies"],
-                      "text": b" ".join(words[w["start"] : w["start"] + w["many"] + window - 1])}
-                     for w in batch["wanted"][row].as_py()], schema=schema)
-
-    return run
-
-
-def locate(texts: list[bytes], copies: list[int], window: int) -> list[int]:
-    """For each stretch, a bit for each of its windows that occurs elsewhere too."""
-    import ahocorasick
-
-    codes: dict[bytes, str] = {}
-    lines = []
-    for text in texts:
-        # One character per word, above the surrogates.
-        lines.append("".join([codes.setdefault(w, chr(0xE000 + len(codes))) for w in text.split()]))
-    counts: Counter = Counter()
-    for line, many in zip(lines, copies):
-        for k in range(len(line) - window + 1):
-            counts[line[k : k + window]] += many
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase, many in counts.items():
-        if many > 1:
-            automaton.add_word(phrase)
-    if not len(automaton):
-        return [0] * len(texts)
-    automaton.make_automaton()
-    return [sum(1 << (end - window + 1) for end, _ in automaton.iter(line)) for line in lines]
-
-
-def match_stretches(window: int, words_at_once: int = 200_000):
-    """Compare stretches, sorted by anchor, in groups of whole anchors."""
+def split_stretches(window: int):
+    """Every window of the wanted stretches of each document, with its place in the stretch and its hash."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        def results() -> pa.RecordBatch:
-            anchors, contents, copies, texts = zip(*held) if held else ((),) * 4
-            return pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), pa.array(contents, pa.int64()),
-                 pa.array(locate(texts, copies, window), pa.int64())], ["anchor", "content", "repeats"])
-
-        held, size = [], 0
+        cache = word_hashes()
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("anchor", "content", "copies", "text"))):
-                if size > words_at_once and row[0] != held[-1][0]:
-                    yield results()
-                    held, size = [], 0
-                held.append(row)
-                size += row[3].count(b" ") + 1
-        yield results()
+            for first in range(0, batch.num_rows, 128):
+                part = batch.slice(first, 128)
+                texts = [t.encode("utf-8", "surrogatepass").split() for t in part["text"].to_pylist()]
+                known, hashes = cache.known(texts), []
+                anchor, content, copies, start, many = (c.to_numpy() for c in part["wanted"].flatten().flatten())
+                place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                starts = np.repeat(start, many) + place
+                wanted = np.concatenate([[0], np.cumsum(part["wanted"].value_lengths().to_numpy())])
+                ends = np.concatenate([[0], np.cumsum(many)])[wanted]
+                for words, a, b in zip(texts, ends, ends[1:]):
+                    found = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+                    hashes.append(span_hashes(found, starts[a:b], window).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.repeat(c, many)) for c in (anchor, content, copies)), pa.array(place.astype(np.int32)),
+                     pa.array(np.concatenate(hashes))], ["anchor", "content", "copies", "place", "hash"])
 
     return run
 
@@ -188,13 +157,15 @@ def drop_repeats(documents: DataFrame, window: int = 35, id_col: str = "doc_id",
 
     kinds = store(found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "many")).alias("first")), "distinct-stretches")
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    mixed = store(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "mixed-anchors")
     wanted = kinds.join(mixed, "anchor").select("first.*", "anchor", "content", "copies")
     wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "content", "copies", "start", "many")).alias("wanted"))
-    cut = texts.join(wanted.hint("merge"), "key").select("id", "text", "wanted").mapInArrow(
-        cut_stretches(window), "anchor bigint, content bigint, copies bigint, text binary")
-    repeats = cut.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
-        match_stretches(window), "anchor bigint, content bigint, repeats bigint")
+    windows = store(texts.join(wanted.hint("merge"), "key").select("text", "wanted").mapInArrow(
+        split_stretches(window), "anchor bigint, content bigint, copies bigint, place int, hash bigint"), "windows")
+    # Both sides of the joins are stored, so that Spark can split the partition of a window or stretch with very many rows.
+    again = store(windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1"), "recurring-windows")
+    repeats = store(windows.join(again.hint("merge"), ["anchor", "hash"], "left").groupBy("anchor", "content").agg(
+        F.sum(F.expr("if(n is null, 0L, shiftleft(1L, place))")).alias("repeats")), "repeats")
 
     whole = F.expr("shiftleft(1L, many) - 1")
     located = found.join(repeats.hint("merge"), ["anchor", "content"], "left").select(

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tillroll.llm import decontamination, language_model, packing, repeats, simhash, warc
+from tillroll.llm import decontamination, language_model, packing, repeats, simhash, toxicity, warc
 from tillroll.llm.components import connected_components
 from tillroll.llm.exact_dedup import DigestIndex
 from tillroll.llm.token_counts import count_tokens
@@ -210,6 +210,12 @@ def test_language_model_is_normalised_and_counts_exactly(spark):
     assert np.allclose((10 ** language_model.class_probabilities(matrix)).sum(1), 1)
 
 
+def test_segments_of_a_long_text_with_few_toxic_words():
+    # Each segment starts lower than all before it; searching through them all would take many minutes.
+    found = toxicity.segments(np.tile([1.0, -2.0], 200_000))
+    assert found == [(k, k + 1, 1.0) for k in range(0, 400_000, 2)]
+
+
 def test_warc_derivatives_refer_to_their_source():
     body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Cache: hit\r\n\r\n<p>One &amp; two<script>x</script><p>three"
     record = (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a.example/\r\n"

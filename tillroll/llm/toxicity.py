@@ -43,20 +43,20 @@ def forms(word: str) -> list[str]:
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, sum), in one pass (Ruzzo and Tompa)."""
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[list] = []  # start, end, sum before it, sum at its end
+    # Start, end, sum before it, sum at its end, and the place of the nearest earlier segment that starts lower.
+    found: list[tuple] = []
     for k in np.flatnonzero(scores > 0).tolist():
-        new = [k, k + 1, sums[k], sums[k + 1]]
+        start, low, high, j = k, sums[k], sums[k + 1], len(found) - 1
         while True:
-            # The nearest earlier segment that starts lower.
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= new[3]:
-                found.append(new)
+            while j >= 0 and found[j][2] >= low:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= high:
+                found.append((start, k + 1, low, high, j))
                 break
-            new = [found[j][0], new[1], found[j][2], new[3]]
+            start, _, low, _, lower = found[j]
             del found[j:]
-    return [(a, b, float(high - low)) for a, b, low, high in found]
+            j = lower
+    return [(a, b, float(high - low)) for a, b, low, high, _ in found]
 
 
 @dataclass

@@ -1,9 +1,9 @@
 """Corpus jobs over a folder of source tables.
 
 The folder holds ``documents`` (doc_id, text and further columns), ``labels``
-(doc_id, quality, toxic) and ``benchmark`` (item_id, text) as Parquet.  Each
-function takes a session and the folder, applies one operator to the whole
-table and returns one row per document or piece.
+(doc_id, quality, toxic), ``benchmark`` (item_id, text) and ``embeddings``
+(vec_id, embedding, label) as Parquet.  Each function takes a session and the
+folder, applies one operator to the whole table and returns its rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import quality, toxicity
+from tillroll.llm import quality, setsketch, toxicity
 from tillroll.llm.decontamination import find_benchmark_items
 from tillroll.llm.exact_dedup import DigestIndex
 from tillroll.llm.language_model import score_texts
@@ -23,6 +23,7 @@ from tillroll.llm.repeats import drop_repeats
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.tables import fold_of, read
 from tillroll.llm.token_counts import count_tokens
+from tillroll.llm.whitening import whiten
 from tillroll.session import new_work_dir
 
 
@@ -101,3 +102,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, and how many are left without passages of 35 words that occur elsewhere."""
     kept = drop_repeats(read(spark, tables_dir, "documents"), window=35)
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place on the eight leading principal components, with variance 1."""
+    return whiten(read(spark, tables_dir, "embeddings"), components=8, id_col="vec_id").withColumnRenamed("id", "vec_id")
+
+
+def shared_shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their distinct four-word shingles."""
+    groups = setsketch.near_duplicates(read(spark, tables_dir, "documents"), shingle_words=4, hundredths=80)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                         F.col("id").eqNullSafe(F.col("component")).alias("kept"))

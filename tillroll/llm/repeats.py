@@ -165,7 +165,7 @@ def drop_repeats(documents: DataFrame, window: int = 35, id_col: str = "doc_id",
     # Both sides of the joins are stored, so that Spark can split the partition of a window or stretch with very many rows.
     again = store(windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1"), "recurring-windows")
     repeats = store(windows.join(again.hint("merge"), ["anchor", "hash"], "left").groupBy("anchor", "content").agg(
-        F.sum(F.expr("if(n is null, 0L, shiftleft(1L, place))")).alias("repeats")), "repeats")
+        F.bit_or(F.expr("if(n is null, 0L, shiftleft(1L, place))")).alias("repeats")), "repeats")
 
     whole = F.expr("shiftleft(1L, many) - 1")
     located = found.join(repeats.hint("merge"), ["anchor", "content"], "left").select(

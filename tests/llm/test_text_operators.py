@@ -15,6 +15,7 @@ from tillroll.llm import decontamination, language_model, packing, repeats, simh
 from tillroll.llm.components import connected_components
 from tillroll.llm.exact_dedup import DigestIndex
 from tillroll.llm.token_counts import count_tokens
+from tillroll.llm.word_tokens import id_cache
 
 SCHEMA = "doc_id long, text string, id long, digest string, row string, label int"
 
@@ -105,6 +106,18 @@ def test_packing_round_trip(spark, tokenizers):
     assert packing.pack(documents(spark, []), path).count() == 0
 
 
+def test_word_parts_give_the_tokens_of_whole_texts(tokenizers):
+    path, tokenizer = tokenizers["word_bpe_49k"]
+    pick, cache = random.Random(9), id_cache(path)
+    letters = ["a", "B", "s", "t", "re", "'", "\u2019", ",", ".", "(", '"', "-", "1", "\u00e9", "e\u0301", "\u0301", "\u03a3", "\u0130",
+               "\u212b", "\u4e2d", "\u00a0", "\u0000", "<|endoftext|>", "<|", "|>", "endoftext", "_", "\u01c5", "\u00df"]
+    for _ in range(3000):
+        words = ["".join(pick.choices(letters, k=pick.randint(1, 6))) for _ in range(8)]
+        known = cache.known([words])
+        ids = np.frombuffer(b"".join(known[w] for w in words), "<u4").tolist()
+        assert ids == tokenizer.encode(" ".join(words), add_special_tokens=False).ids, words
+
+
 def test_components_match_union_find(spark):
     pick = random.Random(3)
     edges = [(pick.randint(0, 80), pick.randint(0, 80)) for _ in range(60)] + [(k, k + 1) for k in range(100, 140)]
@@ -182,6 +195,14 @@ def test_repeated_passages(spark, window):
     assert repeats.drop_repeats(documents(spark, []), window).count() == 0
 
 
+@pytest.mark.parametrize("copies", [2, 3, 5])
+def test_repeated_rows_lose_every_shared_word(spark, copies):
+    shared = [f"shared{k}" for k in range(25)]
+    rows = [(i, " ".join([f"before{i}", *shared[i:], f"after{i}"])) for i in range(4) for _ in range(copies)]
+    got = repeats.drop_repeats(documents(spark, rows), 12).collect()
+    assert [(r["n_removed"], bytes(r["kept"])) for r in got] == [(r["n_words"], b"")] * len(rows)
+
+
 def test_a_notice_in_every_document(spark):
     # A made-up notice; the hash of its eight middle words is so small that they represent all windows around them.
     around = " ".join(f"line{k}" for k in range(31))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterable
 
 BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
@@ -46,6 +47,26 @@ class WordCache:
         return self.now
 
 
+# A quotation mark before letters can belong to them, as in 's.
+BEFORE_WORD, AFTER_WORD = string.punctuation.replace("'", ""), string.punctuation
+
+
+def word_parts(word: str, whole: list[str]) -> list[str]:
+    """A word's letters and the ASCII punctuation around them, for tokenizers that
+    part the two and ignore case; other words, and those that hold one of the
+    strings in ``whole``, stay as they are."""
+    if word.isalpha():
+        return [word.lower() if word.isascii() else word]
+    start = word.lstrip(BEFORE_WORD)
+    letters = start.rstrip(AFTER_WORD)
+    # A letter's small form can end in a mark, which goes with the punctuation.
+    if not letters.isalpha() or not letters.lower().isalpha() or any(w in word for w in whole):
+        return [word]
+    before, after = word[: len(word) - len(start)], start[len(letters) :]
+    letters = letters.lower() if letters.isascii() else letters
+    return [p for p in (before, letters, after) if p]
+
+
 _loaded: dict = {}
 
 
@@ -64,18 +85,31 @@ def load_tokenizer(path: str):
 
 
 def id_cache(path: str) -> WordCache:
-    """Words to their ids as little-endian 32-bit bytes, for tokenizers that drop white space."""
+    """Words to their ids as little-endian 32-bit bytes, for tokenizers that drop white
+    space and case and part letters from punctuation.
+
+    A word's parts are remembered too: many words differ only in case or in a
+    comma after them.
+    """
     key = ("ids", path)
     if key not in _loaded:
         import numpy as np
 
         tokenizer = load_tokenizer(path)
 
-        def encode(words: list[str]) -> list[bytes]:
+        def encode(parts: list[str]) -> list[bytes]:
             return [np.array(e.ids, "<u4").tobytes()
-                    for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+                    for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-        _loaded[key] = WordCache(encode)
+        parts_cache = WordCache(encode)
+        whole = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+        def join_parts(words: list[str]) -> list[bytes]:
+            parts = [word_parts(w, whole) for w in words]
+            known = parts_cache.known(parts)
+            return [known[p[0]] if len(p) == 1 else b"".join(map(known.__getitem__, p)) for p in parts]
+
+        _loaded[key] = WordCache(join_parts, most_words=250_000)
     return _loaded[key]
 
 

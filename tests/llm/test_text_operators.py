@@ -200,7 +200,8 @@ def test_repeated_rows_lose_every_shared_word(spark, copies):
     shared = [f"shared{k}" for k in range(25)]
     rows = [(i, " ".join([f"before{i}", *shared[i:], f"after{i}"])) for i in range(4) for _ in range(copies)]
     got = repeats.drop_repeats(documents(spark, rows), 12).collect()
-    assert [(r["n_removed"], bytes(r["kept"])) for r in got] == [(r["n_words"], b"")] * len(rows)
+    assert len(got) == len(rows)
+    assert all(r["n_removed"] == r["n_words"] and not r["kept"] for r in got)
 
 
 def test_a_notice_in_every_document(spark):

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tillroll.operators import marts, quality, reports, rfm
+from tillroll.operators import clean, marts, quality, reports, rfm
 from tillroll.plans import jobs
 from tillroll.plans.layout import Lake
 from tillroll.sources.tables import read_table
@@ -196,3 +196,23 @@ def test_views_catalog_and_compaction(spark, lake, scratch):
     assert ops[0] == "OPTIMIZE" and set(ops[1:]) == {"WRITE"}
     with pytest.raises(ValueError):
         compact_table(spark, lake.silver, lake.silver, ["invoice_year", "invoice_month"], 2)
+
+
+def test_every_finite_price_gives_gold(spark, scratch):
+    """Prices from the smallest to the largest, and one that only seems to reach half a cent."""
+    prices = [0.004999999999999999, 0.005, 5e-324, 1e18, 1e22, 1e23, 1.7e308]
+    lines = spark.createDataFrame(
+        [(f"I{k}", f"P{k}", "d", 1, None, p, 7.0, f"C{k}") for k, p in enumerate(prices)],
+        "invoice string, stockcode string, description string, quantity int, invoicedate timestamp_ntz, price double, "
+        "customer_id double, country string")
+    lake = Lake(str(scratch / "prices"))
+    jobs.write_silver(clean.clean_to_silver(lines, RUN_TS), lake)
+    silver = read_table(spark, lake.silver)
+    totals = {r["stockcode"]: r["line_total"] for r in silver.collect()}
+    assert [totals[f"P{k}"] for k in range(7)] == [0.0, 0.01, 0.0, *prices[3:]]
+    assert {r["row_count"] for r in jobs.build_gold(spark, lake, RUN_TS).collect()} == {7, 1}
+    means = {r["stockcode"]: r["avg_price"] for r in read_table(spark, lake.gold("top_products")).collect()}
+    # Means are exact to eight places of each price, which the first one exceeds.
+    assert [means[f"P{k}"] for k in range(1, 7)] == [0.01, 0.0, *prices[3:]]
+    silver.createOrReplaceTempView("silver_prices")
+    assert [r["country"] for r in reports.top_countries_silver(spark, "silver_prices", 3).collect()] == ["C6", "C5", "C4"]

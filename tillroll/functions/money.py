@@ -12,11 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A double price becomes a decimal through its shortest decimal text, so 2.55
-# becomes exactly 2.55.  Doubles hold 17 digits: prices below ten thousand
-# million need many decimal places, larger ones few.
-SMALL_PRICE = "decimal(27,17)"
-LARGE_PRICE = "decimal(27,7)"
+# becomes exactly 2.55.  Doubles hold 17 digits: small prices need many decimal
+# places, large ones few.
+PRICE_TYPES = ["decimal(27,27)", "decimal(27,17)", "decimal(27,7)"]
 PRICE_SCALE = 8
+# Larger amounts count as this one, so that sums of very many still fit a decimal.
+LARGEST_AMOUNT = 1e28
 
 
 def line_total(quantity: Column, price: Column) -> Column:
@@ -26,15 +27,14 @@ def line_total(quantity: Column, price: Column) -> Column:
     larger amount holds no cents, so there it is the plain product.
     """
     units = quantity.cast("decimal(10,0)")
-    return F.coalesce(F.round(units * price.try_cast(SMALL_PRICE), 2).cast("double"),
-                      F.round(units * price.try_cast(LARGE_PRICE), 2).cast("double"),
-                      quantity * price)
+    exact = [F.round(units * price.try_cast(t), 2).cast("double") for t in PRICE_TYPES]
+    return F.coalesce(*exact, quantity * price)
 
 
 def to_cents(amount: Column) -> Column:
     """A two-place money value (double or decimal) as whole cents (decimal, so
     that the largest amounts fit)."""
-    return (amount.cast("decimal(36,2)") * 100).cast("decimal(38,0)")
+    return (F.least(amount, F.lit(LARGEST_AMOUNT)).cast("decimal(36,2)") * 100).cast("decimal(38,0)")
 
 
 def cents_to_money(cents: Column) -> Column:
@@ -69,13 +69,13 @@ def rounded_mean_cents(sum_cents: Column, count: Column) -> Column:
     return half_up_ratio(sum_cents, count) / F.lit(100.0)
 
 
-def price_units(price: Column) -> Column:
-    """A price as a whole number of 1e-8 units (decimal), for exact sums."""
-    return (price.cast("decimal(30,8)") * F.lit(10 ** PRICE_SCALE)).cast("decimal(38,0)")
+def mean_price(price: Column) -> Column:
+    """Mean of a group's prices, rounded half-up to 2 places.
 
-
-def rounded_mean_price(sum_price_units: Column, count: Column) -> Column:
-    """Mean of prices summed in 1e-8 units, rounded half-up to 2 places."""
-    return half_up_ratio(
-        sum_price_units, count.cast("decimal(38,0)") * F.lit(10 ** (PRICE_SCALE - 2))
-    ) / F.lit(100.0)
+    Prices are summed in 1e-8 units, exact whatever their order; where one is too
+    large for that, cents no longer matter and the plain mean is taken.
+    """
+    units = (price.try_cast("decimal(30,8)") * F.lit(10 ** PRICE_SCALE)).cast("decimal(38,0)")
+    lines = F.count(price).cast("decimal(38,0)")
+    exact = half_up_ratio(F.try_sum(units), lines * F.lit(10 ** (PRICE_SCALE - 2))) / F.lit(100.0)
+    return F.when(F.count(units) == F.count(price), exact).otherwise(F.avg(price))

@@ -1,11 +1,11 @@
 """Gold marts: sales by country, product rankings and daily trends.
 
-All three read non-cancelled silver lines.  Money is summed in whole cents
-(exact ``long`` sums) and means are rounded half-up with integer
-arithmetic.  Distinct counts are exact; Catalyst plans them with one
-``Expand`` and a two-level aggregation, and the map-side partial step keeps
-a hot group (one country holding half the lines) from landing in a single
-task before it is combined.
+All three read non-cancelled silver lines.  Money is summed in whole cents and
+means are rounded half-up with integer arithmetic.  Distinct counts are exact.
+Catalyst plans several of them by copying each row once per count, so lines are
+first added up per invoice, which leaves far fewer rows to copy; only the
+product table counts over the lines themselves.  The map-side partial step keeps
+a hot group (one country holding half the lines) from landing in a single task.
 """
 
 from __future__ import annotations
@@ -33,6 +33,18 @@ def gold_lines(silver: DataFrame) -> DataFrame:
             .select(*GOLD_INPUT_COLUMNS, money.to_cents(F.col("line_total")).alias("line_cents")))
 
 
+def invoice_totals(lines: DataFrame) -> DataFrame:
+    """Units, cents and lines of each invoice, by customer, country and time.
+
+    These are one for nearly every invoice.  Rows that are totals already are
+    returned as they are, so several tables can share one aggregation.
+    """
+    if "line_count" in lines.columns:
+        return lines
+    return lines.groupBy("invoice", "customer_id", "country", "invoicedate").agg(
+        F.sum("quantity").alias("quantity"), F.sum("line_cents").alias("line_cents"), F.count("*").alias("line_count"))
+
+
 def revenue_per_customer(df: DataFrame) -> DataFrame:
     """``revenue_per_customer``: the two-place total revenue divided by the
     distinct customers, rounded half-up to 2 places (null for none)."""
@@ -46,14 +58,14 @@ def add_day_labels(df: DataFrame, date: str = "date") -> DataFrame:
 
 
 def sales_by_country(lines: DataFrame, run_ts: datetime) -> DataFrame:
-    """One row per country (null is a group), by revenue descending."""
-    agg = lines.groupBy("country").agg(
-        F.count("invoice").alias("total_transactions"),
+    """One row per country (null is a group), from lines or invoice totals."""
+    agg = invoice_totals(lines).groupBy("country").agg(
+        F.coalesce(F.sum(F.when(F.col("invoice").isNotNull(), F.col("line_count"))), F.lit(0)).alias("total_transactions"),
         F.count_distinct("invoice").alias("unique_invoices"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("quantity").cast("long").alias("total_items_sold"),
         F.sum("line_cents").alias("_cents"),
-        F.count(F.lit(1)).alias("_lines"),
+        F.sum("line_count").alias("_lines"),
         F.min("invoicedate").alias("first_purchase_date"),
         F.max("invoicedate").alias("last_purchase_date"),
     )
@@ -65,7 +77,7 @@ def sales_by_country(lines: DataFrame, run_ts: datetime) -> DataFrame:
         money.rounded_ratio(F.col("total_items_sold"), F.col("_lines"), 2).alias("avg_items_per_transaction"),
         "first_purchase_date", "last_purchase_date",
     )
-    return sort_table(stamp_layer(revenue_per_customer(out), "gold", run_ts), "sales_by_country")
+    return stamp_layer(revenue_per_customer(out), "gold", run_ts)
 
 
 def product_metrics(lines: DataFrame) -> DataFrame:
@@ -76,16 +88,13 @@ def product_metrics(lines: DataFrame) -> DataFrame:
         F.sum("line_cents").alias("_cents"),
         F.count_distinct("invoice").alias("times_purchased"),
         F.count_distinct("customer_id").alias("unique_buyers"),
-        F.sum(money.price_units(F.col("price"))).alias("_price_units"),
-        F.count(F.lit(1)).alias("_lines"),
+        money.mean_price(F.col("price")).alias("avg_price"),
         F.count_distinct("country").alias("countries_sold"),
     )
     return agg.select(
         "stockcode", "description", "total_quantity_sold",
         money.cents_to_money(F.col("_cents")).alias("total_revenue"),
-        "times_purchased", "unique_buyers",
-        money.rounded_mean_price(F.col("_price_units"), F.col("_lines")).alias("avg_price"),
-        "countries_sold", "_cents",
+        "times_purchased", "unique_buyers", "avg_price", "countries_sold", "_cents",
     )
 
 
@@ -98,7 +107,7 @@ TOP_PRODUCTS_COLUMNS = [
 
 def top_products(lines: DataFrame, run_ts: datetime, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Every product with tied ranks by units and by revenue (1 + the number
-    of products with a larger value), sorted by revenue rank.
+    of products with a larger value).
 
     The per-product table is materialised once (it is read by the rank
     histogram and by both rank joins); the ranks themselves never gather
@@ -106,7 +115,7 @@ def top_products(lines: DataFrame, run_ts: datetime, buckets: int | None = DEFAU
     """
     metrics = materialize(product_metrics(lines))
     ranked = rank_products(metrics, buckets)
-    return sort_table(stamp_layer(ranked.select(*TOP_PRODUCTS_COLUMNS), "gold", run_ts), "top_products")
+    return stamp_layer(ranked.select(*TOP_PRODUCTS_COLUMNS), "gold", run_ts)
 
 
 def rank_products(products: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
@@ -128,25 +137,31 @@ TABLE_ORDER = {
 
 
 def sort_table(df: DataFrame, table: str) -> DataFrame:
-    """Sort a gold table into its presentation order (a total order)."""
+    """Sort a gold table into its presentation order (a total order).
+
+    Files don't keep an order between readers, so tables are sorted when they are
+    read, not before they are written.
+    """
     return df.orderBy(*[getattr(F.col(c), d)() for c, d in TABLE_ORDER[table]])
 
 
 def daily_trends(lines: DataFrame, run_ts: datetime) -> DataFrame:
     """One row per calendar date of the invoice time (null is a group)."""
-    agg = lines.groupBy(F.to_date("invoicedate").alias("date")).agg(
+    date = F.to_date("invoicedate").alias("date")
+    agg = invoice_totals(lines).groupBy(date).agg(
         F.count_distinct("invoice").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("quantity").cast("long").alias("total_items"),
         F.sum("line_cents").alias("_cents"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.count_distinct("stockcode").alias("unique_products_sold"),
+        F.sum("line_count").alias("_lines"),
         F.count_distinct("country").alias("countries_with_orders"),
     )
-    out = agg.select(
+    products = lines.groupBy(date).agg(F.count_distinct("stockcode").alias("unique_products_sold"))
+    both = agg.join(products.withColumnRenamed("date", "_date"), F.col("date").eqNullSafe(F.col("_date")))
+    out = both.select(
         "date", "total_orders", "unique_customers", "total_items",
         money.cents_to_money(F.col("_cents")).alias("daily_revenue"),
         money.rounded_mean_cents(F.col("_cents"), F.col("_lines")).alias("avg_order_value"),
         "unique_products_sold", "countries_with_orders",
     )
-    return sort_table(stamp_layer(add_day_labels(out), "gold", run_ts), "daily_trends")
+    return stamp_layer(add_day_labels(out), "gold", run_ts)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.operators.clean import exclude_anonymous, stamp_layer
+from tillroll.operators.marts import invoice_totals
 from tillroll.operators.ranking import DEFAULT_BUCKETS, cumulative_counts
 from tillroll.operators.stage import materialize
 
@@ -47,19 +48,19 @@ def reference_date(lines: DataFrame) -> DataFrame:
 def customer_rfm(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One row per identified customer with the nine RFM columns.
 
-    Lines are aggregated once per customer id, the anonymous id included;
+    Lines (or invoice totals) are aggregated once per customer id, the anonymous id included;
     the reference date is the latest purchase over those groups (a one-row
     aggregate of the small per-customer table, joined by broadcast), and the
     anonymous group is dropped afterwards.  The per-customer table is stored
     once, so the lines are read once however often the result is.  ``as_of``
     is a wall-clock time; a time zone on it is ignored.
     """
-    per_customer = materialize(lines.groupBy("customer_id").agg(
+    per_customer = materialize(invoice_totals(lines).groupBy("customer_id").agg(
         F.max("invoicedate").alias("last_purchase"),
         F.min("invoicedate").alias("first_purchase"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("line_cents").alias("_cents"),
-        F.count(F.lit(1)).alias("total_items_purchased"),
+        F.sum("line_count").alias("total_items_purchased"),
         F.count_distinct("country").alias("countries_purchased_from"),
     ))
     identified = exclude_anonymous(per_customer)

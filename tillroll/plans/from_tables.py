@@ -64,10 +64,10 @@ def _lake(spark: SparkSession, name: str) -> Lake:
     return Lake(new_work_dir(spark, name))
 
 
-def _store_gold(spark: SparkSession, name: str, df: DataFrame, order: list) -> DataFrame:
+def _store_gold(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     lake = _lake(spark, f"gold-{name}")
     write_table(df, lake.gold(name), history=lake.history, table_name=name)
-    return read_table(spark, lake.gold(name)).orderBy(*order)
+    return marts.sort_table(read_table(spark, lake.gold(name)), name)
 
 
 # --- gold tables -------------------------------------------------------------
@@ -75,26 +75,24 @@ def _store_gold(spark: SparkSession, name: str, df: DataFrame, order: list) -> D
 def sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold sales per country, written to a lake folder and read back."""
     df = marts.sales_by_country(gold_input(spark, tables_dir), DEFAULT_RUN_TS)
-    return _store_gold(spark, "sales_by_country", df,
-                       [F.desc("total_revenue"), F.asc_nulls_last("country")])
+    return _store_gold(spark, "sales_by_country", df)
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold product table with tied ranks, written and read back."""
     df = marts.top_products(gold_input(spark, tables_dir), DEFAULT_RUN_TS)
-    return _store_gold(spark, "top_products", df,
-                       ["rank_by_revenue", F.asc_nulls_last("stockcode"), F.asc_nulls_last("description")])
+    return _store_gold(spark, "top_products", df)
 
 
 def daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = marts.daily_trends(gold_input(spark, tables_dir), DEFAULT_RUN_TS)
-    return _store_gold(spark, "daily_trends", df, [F.asc_nulls_first("date")])
+    return _store_gold(spark, "daily_trends", df)
 
 
 def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold customer table, written and read back."""
     df = rfm.customer_metrics(gold_input(spark, tables_dir), DEFAULT_RUN_TS)
-    return _store_gold(spark, "customer_metrics", df, ["customer_id"])
+    return _store_gold(spark, "customer_metrics", df)
 
 
 def customer_metrics_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.clean import add_lineage, clean_to_silver, unify_business_columns
-from tillroll.operators.marts import daily_trends, gold_lines, sales_by_country, top_products
+from tillroll.operators.marts import daily_trends, gold_lines, invoice_totals, sales_by_country, top_products
 from tillroll.operators.rfm import customer_metrics
 from tillroll.plans.layout import Lake
 from tillroll.schemas import BRONZE_COLUMNS, BRONZE_PARTITION, GOLD_TABLES, SILVER_PARTITION
@@ -111,16 +111,19 @@ def build_gold(spark: SparkSession, lake: Lake, run_ts: datetime,
                relative_error: float = 0.0, parallel: int = 4) -> DataFrame:
     """Silver -> the four gold tables, all stamped with ``run_ts``.
 
-    Silver is read once: the nine columns gold needs are persisted (memory,
-    spilling to disk) for the four writes and released afterwards.  The
+    Silver is read once: the nine columns gold needs and the invoice totals are
+    persisted (memory, spilling to disk) for the writes and released afterwards.  The
     tables do not depend on each other, so their jobs are submitted from
     ``parallel`` threads and share the cluster; any failure is raised after
     the others finish.  Returns one row per table written with its row count.
     """
     lines = gold_lines(read_table(spark, lake.silver, lake.fmt)).persist(StorageLevel.MEMORY_AND_DISK)
 
+    totals = invoice_totals(lines).persist(StorageLevel.MEMORY_AND_DISK)
+
     def write_one(name: str) -> tuple[str, int]:
-        table = GOLD_BUILDERS[name](lines, run_ts, relative_error)
+        source = totals if name in ("sales_by_country", "customer_metrics") else lines
+        table = GOLD_BUILDERS[name](source, run_ts, relative_error)
         return name, write_table(table, lake.gold(name), lake.fmt,
                                  history=lake.history, table_name=name)
 
@@ -129,6 +132,7 @@ def build_gold(spark: SparkSession, lake: Lake, run_ts: datetime,
             futures = [pool.submit(write_one, name) for name in GOLD_TABLES]
             counts = [f.result() for f in futures]
     finally:
+        totals.unpersist()
         lines.unpersist()
     for name in GOLD_TABLES:
         register_view(spark, VIEW_NAMES[name], lake.gold(name), lake.fmt)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.functions.names import normalized_names
-from tillroll.operators import analysis, clean, marts, quality, reports, rfm
+from tillroll.operators import analysis, clean, clusters, marts, quality, reports, rfm
 from tillroll.plans.jobs import build_gold, build_silver, stored_bronzes, write_bronze, write_silver
 from tillroll.plans.layout import Lake
 from tillroll.plans.maintenance import partition_counts
@@ -29,6 +29,7 @@ from tillroll.schemas import BUSINESS_COLUMNS, SILVER_PARTITION
 from tillroll.session import new_work_dir
 from tillroll.sources.catalog import VIEW_NAMES, register_view
 from tillroll.sources.csv import parse_landing_text
+from tillroll.sources.exports import load_exports
 from tillroll.sources.listing import file_manifest as manifest_of
 from tillroll.sources.listing import validate_landing
 from tillroll.sources.tables import read_table, write_table
@@ -308,6 +309,11 @@ def unicode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.unicode_variants(silver(spark, tables_dir))
 
 
+def customer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five groups of customers with similar recency, frequency and monetary value."""
+    return clusters.customer_clusters(rfm.customer_rfm(gold_input(spark, tables_dir)), k=5)
+
+
 # The column of each stored table that adds up to its revenue.
 REVENUE_COLUMNS = {"silver": "line_total", "sales_by_country": "total_revenue", "top_products": "total_revenue",
                    "customer_metrics": "monetary_value", "daily_trends": "daily_revenue"}
@@ -354,3 +360,8 @@ def csv_read_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_escape_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing text parsed with the escape setting each file uses."""
     return parse_landing_text(table(spark, tables_dir, "landing_text"), escape=None)
+
+
+def raw_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing text loaded line by line: typed rows into bronze, the rest into quarantine."""
+    return load_exports(spark, table(spark, tables_dir, "landing_text"), _lake(spark, "exports"), DEFAULT_RUN_TS)

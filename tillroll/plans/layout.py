@@ -28,6 +28,11 @@ class Lake:
         """Bronze rows that the column-mapping copy stored, under its own names."""
         return f"{self.root}/bronze/copied"
 
+    @property
+    def quarantine(self) -> str:
+        """Landed lines that could not be parsed, with their text."""
+        return f"{self.root}/quarantine/lines"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver/online_retail"

@@ -33,6 +33,18 @@ def csv_options(sep: str = ",", quote: str = DOUBLE_QUOTE, escape: str = BACKSLA
     }
 
 
+def landing_write_options(escape: str = BACKSLASH) -> dict[str, str]:
+    """Writer options whose files :func:`read_csv_typed` reads back unchanged:
+    nothing trimmed, nulls as empty fields, one file for each landing file
+    whatever the session's limit."""
+    return {
+        "header": "true", "quote": DOUBLE_QUOTE, "escape": escape, "escapeQuotes": "true",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT, "nullValue": "", "encoding": "UTF-8",
+        "maxRecordsPerFile": "0",
+    }
+
+
 def read_csv_typed(spark: SparkSession, path: str | list[str],
                    schema: T.StructType | None = None, sep: str = ",",
                    quote: str = DOUBLE_QUOTE, escape: str = BACKSLASH,

@@ -73,3 +73,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def replace_content(spark: SparkSession, src: str, dst: str) -> None:
+    """Give the file ``dst`` the content of ``src``, keeping its modification time."""
+    fs, s = _fs_path(spark, src)
+    target, d = _fs_path(spark, dst)
+    modified = target.getFileStatus(d).getModificationTime()
+    copy = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy
+    if not copy(fs, s, target, d, False, True, spark.sparkContext._jsc.hadoopConfiguration()):
+        raise OSError(f"could not replace {dst}")
+    target.setTimes(d, modified, -1)

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, language_model, packing, repeats, simhash, toxicity, warc
 from tillroll.llm.components import connected_components
@@ -215,21 +216,54 @@ def test_a_notice_in_every_document(spark):
     assert [tuple(r) for r in got] == [(132, 70, 18_000)]
 
 
-def test_language_model_is_normalised_and_counts_exactly(spark):
+@pytest.mark.parametrize("frequent,task_tokens", [(10, 300), (1000, 10**6)])
+def test_language_model_counts_exactly(spark, frequent, task_tokens):
     pick = random.Random(7)
     vocabulary = [f"w{k}" for k in range(60)]
     texts = [" ".join(pick.choices(vocabulary, range(1, 61), k=pick.randint(0, 40))) for _ in range(80)]
-    docs = documents(spark, [*enumerate(texts), (100, None), (101, "never seen words")])
-    counts = Counter(w for t in texts for w in language_model.tokens(t))
+    docs = documents(spark, [*enumerate(texts), (100, None), (101, "never seen words"), (3, texts[3])])
+    counts = Counter(w for t in (*texts, texts[3]) for w in language_model.tokens(t))
     total, distinct = sum(counts.values()), len(counts)
-    for frequent in (10, 1000):
-        got = {r["id"]: r for r in language_model.score_texts(docs, docs.filter("doc_id < 100"), frequent).collect()}
-        assert len(got) == 82 and got[100]["n_tokens"] == 1 and got[101]["n_known"] == 1
-        for i, t in enumerate(texts):
-            base = sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in language_model.tokens(t))
-            assert np.isclose(got[i]["base_score"], base) and got[i]["train_tokens"] == total
-    matrix = np.random.default_rng(0).poisson(0.3, (50, 50))
-    assert np.allclose((10 ** language_model.class_probabilities(matrix)).sum(1), 1)
+    rows = language_model.score_texts(docs, F.col("doc_id") < 100, frequent, task_tokens).collect()
+    got = {r["id"]: r for r in rows}
+    assert len(rows) == 83 and got[100]["n_tokens"] == 1 and got[101]["n_known"] == 1
+    for i, t in enumerate(texts):
+        base = sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in language_model.tokens(t))
+        assert np.isclose(got[i]["base_score"], base) and got[i]["train_tokens"] == total
+    assert language_model.score_texts(documents(spark, []), F.col("doc_id") > 0).count() == 0
+    untrained = language_model.score_texts(docs, F.lit(False)).collect()
+    assert all(r["n_known"] == 0 and np.isfinite(r["score"]) for r in untrained)
+
+
+def test_language_model_scores_are_those_of_its_restaurants(spark):
+    """With one text a word pair, no table is shared, so the probabilities can be written down."""
+    texts = ["a b", "b c", "c a", "a c"]
+    got = {r["id"]: r["score"] for r in language_model.score_texts(documents(spark, [*enumerate(texts), (9, "b a x")]),
+                                                                   F.col("doc_id") < 9).collect()}
+    words = [language_model.tokens(t) for t in texts]
+    counts = Counter(w for t in words for w in t)
+    pairs = Counter(p for t in words for p in zip([b"", *t], t))
+    total, distinct = sum(counts.values()), len(counts)
+    top = language_model.estimate_discount(0, sum(n == 2 for n in counts.values()))
+    low = language_model.estimate_discount(sum(n == 1 for n in pairs.values()), sum(n == 2 for n in pairs.values()))
+
+    def chance(context, word):
+        parent = (max(0, counts[word] - top) + (1 + top * distinct) / (distinct + 1)) / (total + 1)
+        followers = [n for (c, _), n in pairs.items() if c == context]
+        own = pairs[context, word]
+        return (max(0, own - low) + (1 + low * len(followers)) * parent) / (sum(followers) + 1)
+
+    for i, t in [*enumerate(texts), (9, "b a x")]:
+        w = language_model.tokens(t)
+        # Pairs that occur twice may take a second table.
+        assert abs(got[i] - sum(np.log10(chance(*p)) for p in zip([b"", *w], w))) < 0.15
+
+
+def test_restaurants_are_normalised():
+    parent = np.random.default_rng(1).dirichlet(np.ones(50))
+    customers = np.random.default_rng(0).poisson(0.4, (30, 50))
+    found = language_model.pair_probabilities(np.repeat(np.arange(30), 50), customers.ravel(), np.tile(parent, 30), np.ones(30, int))
+    assert np.allclose(found.reshape(30, 50).sum(1), 1)
 
 
 def test_segments_of_a_long_text_with_few_toxic_words():

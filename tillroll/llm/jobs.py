@@ -94,7 +94,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document by a language model of six of seven folds."""
     documents, held_out = read(spark, tables_dir, "documents"), fold_of("doc_id", 7) == 2
-    scores = score_texts(documents, documents.where(~held_out)).withColumnRenamed("id", "doc_id")
+    scores = score_texts(documents, ~held_out).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

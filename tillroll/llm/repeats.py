@@ -42,10 +42,10 @@ def span_hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int
     return (sums[starts + lengths] - sums[starts]) * back[starts]
 
 
-def word_hashes() -> WordCache:
+def word_hashes(most_words: int = 400_000) -> WordCache:
     import xxhash
 
-    return WordCache(lambda words: [xxhash.xxh64_intdigest(w, 7) for w in words])
+    return WordCache(lambda words: [xxhash.xxh64_intdigest(w, 7) for w in words], most_words)
 
 
 def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:

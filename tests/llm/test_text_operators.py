@@ -12,9 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_model, packing, repeats, simhash, toxicity, warc
+from tillroll.llm import decontamination, language_model, packing, quality, repeats, simhash, toxicity, warc
 from tillroll.llm.components import connected_components
 from tillroll.llm.exact_dedup import DigestIndex
+from tillroll.llm.tables import labelled_sample
 from tillroll.llm.token_counts import count_tokens
 from tillroll.llm.word_tokens import id_cache
 
@@ -174,6 +175,8 @@ def test_benchmark_items_within_the_error_budget(spark):
     for block_words in (500_000, 100):
         found = decontamination.find_benchmark_items(documents(spark, [*texts, (None, None)]), benchmark, block_words=block_words)
         assert {(r["id"], r["item_id"], r["edits"]) for r in found.collect()} == want
+    assert decontamination.find_benchmark_items(documents(spark, []), benchmark).count() == 0
+    assert decontamination.find_benchmark_items(documents(spark, texts), benchmark.limit(0)).count() == 0
     clean = decontamination.drop_leaks(documents(spark, texts), benchmark)
     assert {r["doc_id"] for r in clean.collect()} == {d for d, _ in texts} - {d for d, _, _ in want}
 
@@ -285,6 +288,62 @@ def test_warc_derivatives_refer_to_their_source():
 
 
 
+@pytest.mark.parametrize("separator", ["\u0085", "\u2028", "\f", "\v"])
+def test_header_values_keep_their_characters(separator):
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nWARC-Target-URI: http://a/{separator}b\r\nContent-Length: 1"
+    made = warc.derivatives(head.encode() + b"\r\n\r\nx")
+    assert [m[3] for m in made] == [f"http://a/{separator}b"] * 2
+
+
+def test_repeated_documents_are_one_labelled_row(spark):
+    docs = documents(spark, [(1, "b"), (1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d")])
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 7), (4, 1), (None, 1)], "doc_id long, label int")
+    rows = labelled_sample(docs, labels, "label", 100).collect()
+    assert sorted((r["text"], r["label"]) for r in rows) == [("", 0), ("a", 1)]
+
+
+@pytest.mark.parametrize("fit,score", [(quality.fit, quality.score_quality), (toxicity.fit, toxicity.find_toxic_passages)])
+def test_classifiers_score_odd_rows(spark, fit, score):
+    # Made-up texts; those that say "awful" are labelled 1.
+    texts = [f"this is {'awful awful' if k % 2 else 'a pleasant'} day number {k}" for k in range(60)]
+    rows = [*enumerate(texts), (3, texts[3]), (100, None), (101, ""), (102, "  "), (None, texts[1]), (103, "x" * 200_000)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)] + [(100, None), (500, 1), (3, 5)], "doc_id long, label int")
+    model = fit(docs, labels, "label")
+    got = [(r["id"], r["score"]) for r in score(docs, model).collect()]
+    assert Counter(i for i, _ in got) == Counter(i for i, _ in rows) and all(0 <= x <= 1 for _, x in got)
+    assert score(documents(spark, []), model).count() == 0
+    for unusable in (labels.where("label > 5"), labels.where("doc_id = 500")):
+        assert score(docs, fit(docs, unusable, "label")).count() == len(rows)
+
+
+def test_segments_match_brute_force():
+    """The best segment, then the best ones left and right of it, and so on."""
+    def split(scores, start, end):
+        best = max(((sum(scores[a:b]), -(b - a), -a, b) for a in range(start, end) for b in range(a + 1, end + 1)), default=(0,))
+        if best[0] <= 0:
+            return []
+        a, b = -best[2], best[3]
+        return [*split(scores, start, a), (a, b, best[0]), *split(scores, b, end)]
+
+    pick = random.Random(11)
+    for _ in range(300):
+        scores = [pick.choice([-3, -2, -1, 1, 2, 4]) + pick.random() / 64 for _ in range(pick.randint(0, 14))]
+        got = toxicity.segments(np.array(scores, float))
+        assert [x[:2] for x in got] == [x[:2] for x in split(scores, 0, len(scores))]
+
+
+def test_fingerprints_take_the_majority_of_each_bit():
+    import xxhash
+
+    for text in [t or "" for t in made_up_texts(12)]:
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) & (1 << 64) - 1 == want
+
+
 @pytest.mark.parametrize("unclosed", ["<!-- a ", "<p ", "<b ", "<script "])
 def test_unclosed_markup_ends_with_the_page(unclosed):
     # Made-up broken pages; quadratic matching would take minutes on them.

@@ -55,6 +55,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
 
     The rows with the smallest hashes are taken, so the sample is the same on
     every run.  It is small enough to be broadcast to where the texts are read.
+    Of documents that share an id, the one with the smallest text is taken.
     """
     hashed = F.xxhash64(F.col(id_col).cast("string"))
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull())
@@ -62,7 +63,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
                       (F.pmod(hashed, F.lit(1000)) / 1000).alias("pick"))
               .orderBy(hashed, "label").limit(rows))
     texts = documents.select(F.col(id_col).alias("sample_id"), text_of(text_col).alias("text"))
-    return texts.join(F.broadcast(chosen), "sample_id").drop("sample_id")
+    found = texts.join(F.broadcast(chosen), "sample_id").repartition(16, "sample_id")
+    return found.groupBy("sample_id").agg(F.min(F.struct("text", "label", "pick")).alias("row")).select("row.*")
 
 
 def keep_rows(documents: DataFrame, decide, text_col: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SCHEMA = ("record_id string, record_type string, refers_to string, target_uri string, date string, "
@@ -48,7 +48,8 @@ def plain_text(page: str) -> str:
 
 def head_fields(head: bytes) -> list[tuple[str, str]]:
     """Names and values of header lines after the first; continued lines are joined."""
-    lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").splitlines()[1:]
+    # Only line feeds end a line; other separators can be part of a value.
+    lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").split("\n")[1:]
     return [(name.strip(), value.strip()) for name, found, value in (x.partition(":") for x in lines) if found]
 
 
@@ -101,7 +102,7 @@ def derivatives(record: bytes | None) -> list[tuple]:
     made = []
     notes = [*((f"source-{n}", v) for n, v in source), *((f"http-{n}", v) for n, v in answer)]
     if http_head:
-        notes.insert(0, ("http-status-line", http_head.splitlines()[0].decode("utf-8", "replace")))
+        notes.insert(0, ("http-status-line", http_head.split(b"\n")[0].rstrip(b"\r").decode("utf-8", "replace")))
     if kind.startswith("text/") or "html" in kind or "xml" in kind:
         body = decoded(body, http)
         named = CHARSET.search(kind.encode()) or CHARSET.search(body[:2048])
@@ -132,28 +133,3 @@ def derive_records(responses: DataFrame, record_col: str = "record") -> DataFram
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return responses.select(F.col(record_col).cast("binary").alias("record")).mapInArrow(run, SCHEMA)
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records (``record``) of WARC files of up to 2 GB each, plain or gzip-compressed."""
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for batch in batches:
-            for content in batch["content"]:
-                data, at = content.as_py(), 0
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-                while (head := data.find(b"\r\n\r\n", at)) >= 0:
-                    length = {n.lower(): v for n, v in head_fields(data[at:head])}.get("content-length", "0")
-                    end = head + 4 + int(length)
-                    yield pa.RecordBatch.from_pydict({"record": pa.array([data[at:end] + b"\r\n\r\n"], pa.binary())})
-                    at = end + 4
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, "record binary")
-
-
-def write_records(records: DataFrame, path: str) -> None:
-    """Write ``record`` as gzip-compressed WARC files."""
-    # A record ends in the separator that the text writer adds after each row.
-    ended = records.select(F.expr("substring(record, 1, octet_length(record) - 4)").cast("string").alias("value"))
-    ended.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)

@@ -41,8 +41,8 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     """
     if "line_count" in lines.columns:
         return lines
-    return lines.groupBy("invoice", "customer_id", "country", "invoicedate").agg(
-        F.sum("quantity").alias("quantity"), F.sum("line_cents").alias("line_cents"), F.count("*").alias("line_count"))
+    sums = [F.sum(c).alias(c) for c in ("quantity", "line_cents") if c in lines.columns]
+    return lines.groupBy("invoice", "customer_id", "country", "invoicedate").agg(*sums, F.count("*").alias("line_count"))
 
 
 def revenue_per_customer(df: DataFrame) -> DataFrame:

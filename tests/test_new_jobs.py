@@ -11,9 +11,10 @@ import pytest
 
 from tillroll.operators.clusters import customer_clusters
 from tillroll.plans.erase import erase_customers
-from tillroll.plans.jobs import full_refresh
+from tillroll.plans.jobs import build_bronze, full_refresh
 from tillroll.plans.layout import Lake
 from tillroll.sources.exports import load_exports, parse_export_lines
+from tillroll.sources.listing import LandingNotReady
 from tillroll.sources.tables import read_table
 
 RUN_TS = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -99,3 +100,15 @@ def test_erased_customers_stay_away(spark, scratch):
     assert all(r["rows_before"] == r["rows_after"] and r["identified_before"] == 0 for r in again)
     full_refresh(spark, str(landing), lake, RUN_TS)
     assert tables == {n: sorted(map(str, read_table(spark, p).collect())) for n, p in lake.tables().items()}
+
+
+def test_an_unusable_file_stops_the_load(spark, scratch):
+    landing, lake = Path(scratch / "unusable" / "landing"), Lake(str(scratch / "unusable" / "lake"))
+    landing.mkdir(parents=True)
+    (landing / "a.csv").write_text("Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n" + GOOD + "\n")
+    (landing / "empty.csv").write_text("")
+    for expected in (["a.csv", "missing.csv"], ["empty.csv"]):
+        with pytest.raises(LandingNotReady):
+            build_bronze(spark, str(landing), lake, RUN_TS, expected=expected)
+        assert not Path(lake.bronze).exists()
+    assert build_bronze(spark, str(landing), lake, RUN_TS, expected=["a.csv"]) == 1

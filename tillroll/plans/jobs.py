@@ -26,6 +26,7 @@ from tillroll.schemas import BRONZE_COLUMNS, BRONZE_PARTITION, GOLD_TABLES, SILV
 from tillroll.sources.catalog import VIEW_NAMES, register_view, register_views
 from tillroll.sources.csv import BACKSLASH, read_csv_typed
 from tillroll.sources.fs import path_exists
+from tillroll.sources.listing import list_folder, require_usable, validate_landing
 from tillroll.sources.tables import read_table, stored_schema, write_table
 from tillroll.session import resolve_run_ts
 
@@ -42,13 +43,16 @@ def write_bronze(bronze: DataFrame, lake: Lake) -> int:
 
 
 def build_bronze(spark: SparkSession, landing: str, lake: Lake, run_ts: datetime,
-                 escape: str = BACKSLASH, path_glob: str = "*.csv") -> int:
+                 escape: str = BACKSLASH, path_glob: str = "*.csv", expected: list[str] | None = None) -> int:
     """Landing CSV files -> bronze with lineage, replacing all earlier bronze.
 
     Files are read with the declared schema (no inference pass); only names
     matching ``path_glob`` are read.  Bronze is read back, registered as the
-    ``bronze_online_retail`` view and counted.
+    ``bronze_online_retail`` view and counted.  If a file named in ``expected``
+    is missing or empty, nothing is written and ``LandingNotReady`` is raised.
     """
+    if expected:
+        require_usable(validate_landing(list_folder(spark, landing, path_glob), expected))
     rows = read_csv_typed(spark, landing, escape=escape, path_glob=path_glob)
     write_bronze(add_lineage(rows, run_ts), lake)
     return register_view(spark, VIEW_NAMES["bronze"], lake.bronze, lake.fmt).count()

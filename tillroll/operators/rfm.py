@@ -181,7 +181,12 @@ def customer_metrics(lines: DataFrame, run_ts: datetime, relative_error: float =
     Quartiles are exact by default, so the scores do not depend on how the
     lines are partitioned; approximate ones may differ from run to run.
     """
-    rfm = customer_rfm(lines, as_of)
+    return score_customers(customer_rfm(lines, as_of), run_ts, relative_error, buckets)
+
+
+def score_customers(rfm: DataFrame, run_ts: datetime, relative_error: float = 0.0,
+                    buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Compare customers' metrics with their quartiles; gives the gold customer table."""
     cuts = quartile_cuts(rfm, relative_error, buckets)
     scored = rfm_segments(rfm_scores(rfm, cuts))
     return stamp_layer(scored.select(*RFM_COLUMNS, *SCORE_COLUMNS), "gold", run_ts)

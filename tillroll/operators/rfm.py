@@ -83,11 +83,11 @@ def customer_rfm(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
-def _measures_long(rfm: DataFrame) -> DataFrame:
-    """(measure, value) rows for the three measures, nulls left out."""
+def measures_long(rfm: DataFrame, *by: str) -> DataFrame:
+    """(measure, value) rows for the three measures, with the columns ``by``; nulls left out."""
     cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
                       for m in MEASURES])
-    return rfm.select(F.explode(cells).alias("c")).select("c.*").filter(F.col("value").isNotNull())
+    return rfm.select(*by, F.explode(cells).alias("c")).select(*by, "c.*").filter(F.col("value").isNotNull())
 
 
 def _all_measures(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def exact_quartile_cuts(rfm: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -
     """Exact discrete quartiles: the smallest value v with at least p*n
     customers at or below it.  Computed from distributed cumulative counts,
     so no task ever holds all values of a measure."""
-    hist = _measures_long(rfm).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_n"))
+    hist = measures_long(rfm).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_n"))
     cum = cumulative_counts(hist, "value", "_n", by=["measure"], buckets=buckets)
     cuts = cum.groupBy("measure").agg(*[
         F.min(F.when(F.col("_le") >= F.col("_total") * F.lit(p), F.col("value"))).alias(f"q{i}")
@@ -152,16 +152,20 @@ def segment_name(score: Column) -> Column:
     return expr.otherwise(SEGMENT_BANDS[-1][1])
 
 
+def score_measures(rfm: DataFrame) -> DataFrame:
+    """Add r, f and m scores (1-4) to rows that carry their cuts (``_r1`` to ``_m3``)."""
+    r, f, m = [[F.col(f"_{short}{q}") for q in (1, 2, 3)] for short in "rfm"]
+    return rfm.withColumns({
+        "r_score": _score_low_is_good(F.col("recency_days"), *r).cast("int"),
+        "f_score": _score_high_is_good(F.col("frequency"), *f).cast("int"),
+        "m_score": _score_high_is_good(F.col("monetary_value"), *m).cast("int"),
+    })
+
+
 def rfm_scores(rfm: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add r, f and m scores (1-4).  The cuts are one broadcast row, the
     same for every customer."""
-    c = {name: F.col(f"_{name}") for name in
-         ["r1", "r2", "r3", "f1", "f2", "f3", "m1", "m2", "m3"]}
-    scored = rfm.crossJoin(F.broadcast(_wide_cuts(cuts))).withColumns({
-        "r_score": _score_low_is_good(F.col("recency_days"), c["r1"], c["r2"], c["r3"]).cast("int"),
-        "f_score": _score_high_is_good(F.col("frequency"), c["f1"], c["f2"], c["f3"]).cast("int"),
-        "m_score": _score_high_is_good(F.col("monetary_value"), c["m1"], c["m2"], c["m3"]).cast("int"),
-    })
+    scored = score_measures(rfm.crossJoin(F.broadcast(_wide_cuts(cuts))))
     return scored.select(*rfm.columns, "r_score", "f_score", "m_score")
 
 

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.functions.names import normalized_names
-from tillroll.operators import analysis, clean, clusters, marts, quality, reports, rfm
+from tillroll.operators import analysis, clean, clusters, marts, moves, quality, reports, returns, rfm
+from tillroll.operators.stage import materialize
 from tillroll.plans.jobs import build_gold, build_silver, stored_bronzes, write_bronze, write_silver
 from tillroll.plans.layout import Lake
 from tillroll.plans.maintenance import partition_counts
 from tillroll.plans.merge import merge_into_silver
+from tillroll.plans.star import DIMENSIONS, FACT, changed_keys, load_star
 from tillroll.schemas import BUSINESS_COLUMNS, SILVER_PARTITION
 from tillroll.session import new_work_dir
 from tillroll.sources.catalog import VIEW_NAMES, register_view
@@ -314,6 +316,35 @@ def customer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.customer_clusters(rfm.customer_rfm(gold_input(spark, tables_dir)), k=5)
 
 
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units and the purchases they came from."""
+    rows = bronze(spark, tables_dir)
+    return returns.match_returns(clean.clean_to_silver(rows, DEFAULT_RUN_TS), analysis.returned_lines(rows))
+
+
+def segment_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who moved from one RFM segment to another, by month."""
+    return moves.segment_moves(gold_input(spark, tables_dir))
+
+
+def star_schema(spark: SparkSession, tables_dir: str,
+                cut: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """A star schema loaded from the files landed before ``cut``, then from all.
+
+    Gives each table's rows after both loads, and how many members of the first got another key.
+    """
+    lake, lines = _lake(spark, "star"), clean.landed_csv_rows(landed_lines(spark, tables_dir))
+    loads = []
+    for landed in (lines.filter(F.col("landed_at") < F.lit(cut)), lines):
+        write_silver(clean.clean_to_silver(clean.bronze_from_landed_rows(landed, DEFAULT_RUN_TS), DEFAULT_RUN_TS), lake)
+        load_star(spark, lake)
+        loads.append({name: materialize(read_table(spark, lake.star(name))) for name in (*DIMENSIONS, FACT)})
+    first, final = loads
+    rows = [(name, first[name].count(), final[name].count(),
+             changed_keys(first[name], final[name], name) if name in DIMENSIONS else None) for name in final]
+    return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_final bigint, keys_changed bigint")
+
+
 # The column of each stored table that adds up to its revenue.
 REVENUE_COLUMNS = {"silver": "line_total", "sales_by_country": "total_revenue", "top_products": "total_revenue",
                    "customer_metrics": "monetary_value", "daily_trends": "daily_revenue"}

@@ -40,6 +40,10 @@ class Lake:
     def gold(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
+    def star(self, name: str) -> str:
+        """A fact or dimension table of the star schema."""
+        return f"{self.root}/star/{name}"
+
     @property
     def history(self) -> str:
         """The audit table of writes, outside every data folder."""

@@ -503,7 +503,67 @@ SELECT composed AS description, count(DISTINCT description) AS spellings, count(
 FROM forms JOIN keys USING (composed) GROUP BY composed HAVING count(DISTINCT description) > 1"""
 
 
+# Every month's customers are scored from all lines up to its end.
+SEGMENT_MOVES_SQL = LINES_WITH + """,
+dated AS (SELECT *, date_trunc('month', invoicedate) AS own_month FROM lines WHERE customer_id != -1 AND invoicedate IS NOT NULL),
+states AS (
+  SELECT m.month, customer_id, CAST(date_diff('day', CAST(max(invoicedate) AS DATE), last_day(m.month)) AS DOUBLE) AS recency,
+         CAST(count(DISTINCT invoice) AS DOUBLE) AS frequency, CAST(sum(cents) AS DOUBLE) / 100 AS monetary
+  FROM (SELECT DISTINCT own_month AS month FROM dated) m JOIN dated ON own_month <= m.month GROUP BY m.month, customer_id
+),
+measured AS (
+  SELECT month, customer_id, 'r' AS measure, recency AS value FROM states
+  UNION ALL SELECT month, customer_id, 'f', frequency FROM states
+  UNION ALL SELECT month, customer_id, 'm', monetary FROM states
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY month, measure ORDER BY value) AS le,
+         count(*) OVER (PARTITION BY month, measure) AS n FROM measured
+),
+quartiles AS (
+  SELECT month, measure, min(value) FILTER (WHERE le >= 0.25 * n) AS q1, min(value) FILTER (WHERE le >= 0.5 * n) AS q2,
+         min(value) FILTER (WHERE le >= 0.75 * n) AS q3
+  FROM ranked GROUP BY month, measure
+),
+totals AS (
+  SELECT month, customer_id, sum(CASE WHEN measure = 'r'
+           THEN 4 - CAST(value > q1 AS INT) - CAST(value > q2 AS INT) - CAST(value > q3 AS INT)
+           ELSE 1 + CAST(value >= q1 AS INT) + CAST(value >= q2 AS INT) + CAST(value >= q3 AS INT) END) AS score
+  FROM measured JOIN quartiles USING (month, measure) GROUP BY month, customer_id
+),
+named AS (
+  SELECT month, customer_id, CASE WHEN score >= 10 THEN 'Champions' WHEN score >= 8 THEN 'Loyal Customers'
+           WHEN score >= 6 THEN 'Potential Loyalists' WHEN score >= 4 THEN 'At Risk' ELSE 'Lost' END AS to_segment
+  FROM totals
+),
+moves AS (SELECT *, lag(to_segment) OVER (PARTITION BY customer_id ORDER BY month) AS from_segment FROM named)
+SELECT CAST(month AS DATE) AS month, from_segment, to_segment, count(*) AS customers
+FROM moves GROUP BY month, from_segment, to_segment"""
+
+STAR_SCHEMA_SQL = f"""WITH loaded AS (
+  SELECT landed_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' AS early, invoice, stockcode,
+         COALESCE(description, 'NO DESCRIPTION') AS description, quantity, invoicedate, price,
+         COALESCE(TRY_CAST(CASE WHEN {is_nan('customer_id')} THEN NULL ELSE trunc(customer_id) END AS INTEGER), -1)
+           AS customer_id, country
+  FROM invoice_lines WHERE ends_with(source_file, '.csv') AND {VALID}
+),
+members AS (
+  SELECT early, unnest([
+    {{'t': 'dim_product', 'm': CAST(row(stockcode, description) AS VARCHAR)}},
+    {{'t': 'dim_customer', 'm': CAST(row(customer_id) AS VARCHAR)}},
+    {{'t': 'dim_country', 'm': CAST(row(country) AS VARCHAR)}},
+    {{'t': 'dim_date', 'm': CAST(row(CAST(invoicedate AS DATE)) AS VARCHAR)}},
+    {{'t': 'fact_sales', 'm': CAST(row(invoice, stockcode, description, quantity, invoicedate, price, customer_id, country)
+                                 AS VARCHAR)}}]) AS x
+  FROM loaded
+)
+SELECT x.t AS table_name, count(DISTINCT x.m) FILTER (WHERE early) AS rows_first, count(DISTINCT x.m) AS rows_final,
+       CASE WHEN x.t != 'fact_sales' THEN 0 END AS keys_changed
+FROM members GROUP BY x.t"""
+
 REFERENCE_SQL = {
+    "segment_moves": SEGMENT_MOVES_SQL,
+    "star_schema": STAR_SCHEMA_SQL,
     "net_sales": NET_SALES_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
     "bought_together": BOUGHT_TOGETHER_SQL,

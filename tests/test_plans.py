@@ -8,9 +8,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import marts, rfm
+from tillroll.operators import clean, marts, rfm
 from tillroll.plans import from_tables
-from tillroll.plans.jobs import write_silver
+from tillroll.plans.jobs import store_silver, write_silver
 from tillroll.plans.layout import Lake
 from tillroll.sources.tables import read_table
 
@@ -77,3 +77,27 @@ def test_no_python_and_no_global_window(spark, tables_small):
         # rows into one task), except over the bounded table of range totals.
         for spec in re.findall(r"Window \[[^\n]*", text):
             assert "], [], [" not in spec or "_bn" in spec, spec
+
+
+def test_grouping_lines_shuffles_once_and_builds_no_tables_before(spark, tables_small):
+    """Compressed files unfold to many lines a task, so lines are dealt out before they are grouped."""
+    rows = from_tables.bronze(spark, tables_small)
+    for df in (clean.clean_to_silver(rows, from_tables.DEFAULT_RUN_TS, by_month=True),
+               clean.clean_to_silver(rows, from_tables.DEFAULT_RUN_TS),
+               clean.dedup_rows(rows, ["invoice", "price", "customer_id"]), clean.dedup_rows(rows)):
+        grouped, dealt = plan(df).split("Exchange")
+        assert "Aggregate" in grouped and "Aggregate" not in dealt
+
+
+def test_stored_silver_equals_cleaned_bronze(spark, tables_odd, scratch):
+    lake = Lake(str(scratch / "stored-silver"))
+    bronze = from_tables.bronze(spark, tables_odd)
+    rows = store_silver(bronze, lake, from_tables.DEFAULT_RUN_TS)
+    stored, cleaned = read_table(spark, lake.silver), clean.clean_to_silver(bronze, from_tables.DEFAULT_RUN_TS)
+    assert rows == cleaned.count() and stored.columns == cleaned.columns
+    assert stored.exceptAll(cleaned).isEmpty() and cleaned.exceptAll(stored).isEmpty()
+
+
+def test_equal_numbers_written_differently_are_one_row(spark):
+    rows = spark.createDataFrame([(0.0, 1), (-0.0, 1), (float("nan"), 2), (-float("nan"), 2), (None, 3), (None, 3)], "x double, n int")
+    assert clean.dedup_rows(rows).count() == clean.dedup_rows(rows, ["x"]).count() == 3

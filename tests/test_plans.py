@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import clean, marts, rfm
+from tillroll.operators import clean, marts, quality, rfm
 from tillroll.plans import from_tables
 from tillroll.plans.jobs import store_silver, write_silver
 from tillroll.plans.layout import Lake
@@ -87,6 +87,8 @@ def test_grouping_lines_shuffles_once_and_builds_no_tables_before(spark, tables_
                clean.dedup_rows(rows, ["invoice", "price", "customer_id"]), clean.dedup_rows(rows)):
         grouped, dealt = plan(df).split("Exchange")
         assert "Aggregate" in grouped and "Aggregate" not in dealt
+    for df in (quality.duplicate_count(rows), quality.cleaning_funnel(rows)):
+        assert "Aggregate" not in plan(df).split("Exchange")[-1]
 
 
 def test_stored_silver_equals_cleaned_bronze(spark, tables_odd, scratch):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators.clean import (MISSING_DESCRIPTION, clean_customer_id,
+from tillroll.operators.clean import (MISSING_DESCRIPTION, clean_customer_id, deal_rows,
                                      unify_business_columns, valid_line)
 from tillroll.operators.ranking import cumulative_counts
 from tillroll.operators.stage import materialize
@@ -54,8 +54,8 @@ def duplicate_count(df: DataFrame, business: list[str] | None = None) -> DataFra
     """Total rows, distinct rows over all columns, and the duplicates over
     all columns and over the business columns alone."""
     business = business or [c for c in BUSINESS_COLUMNS if c in df.columns]
-    full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = full.groupBy(*business).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    full = deal_rows(df, business).groupBy("_key", *df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = full.groupBy("_key", *business).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d"))
     agg = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
                       F.coalesce(F.sum("_d"), F.lit(0)).cast("long").alias("distinct_rows"),
                       F.count(F.lit(1)).alias("_keys"))
@@ -79,11 +79,10 @@ def cleaning_funnel(bronze: DataFrame) -> DataFrame:
         clean_customer_id(F.col("customer_id")).alias("customer_id"),
         F.coalesce(F.col("description"), F.lit(MISSING_DESCRIPTION)).alias("description"),
     ).withColumn("_valid", F.coalesce(F.col("_valid"), F.lit(False)))
-    # Invalid rows need no key: nulling it folds them into one group per
-    # partition before the shuffle.
-    keyed = keyed.select("_valid", "_no_customer",
-                         *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in BUSINESS_COLUMNS])
-    groups = keyed.groupBy("_valid", *BUSINESS_COLUMNS).agg(
+    # Invalid rows need no business columns after they were dealt out by them.
+    dealt = deal_rows(keyed, BUSINESS_COLUMNS).select("_key", "_valid", "_no_customer",
+                                                      *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in BUSINESS_COLUMNS])
+    groups = dealt.groupBy("_key", "_valid", *BUSINESS_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_no_customer")).alias("_nc"))
     agg = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_in"),

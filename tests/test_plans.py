@@ -91,6 +91,14 @@ def test_grouping_lines_shuffles_once_and_builds_no_tables_before(spark, tables_
         assert "Aggregate" not in plan(df).split("Exchange")[-1]
 
 
+def test_more_lines_are_dealt_over_more_tasks(spark, tables_small, monkeypatch):
+    """A task's memory must not grow with the table, whatever the session's number of shuffle partitions."""
+    rows = from_tables.bronze(spark, tables_small)
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", -(-rows.count() // 40))
+    for df in (clean.dedup_rows(rows), clean.clean_to_silver(rows, from_tables.DEFAULT_RUN_TS, by_month=True)):
+        assert df.rdd.getNumPartitions() >= 39
+
+
 def test_stored_silver_equals_cleaned_bronze(spark, tables_odd, scratch):
     lake = Lake(str(scratch / "stored-silver"))
     bronze = from_tables.bronze(spark, tables_odd)

@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from tillroll.operators import clean, marts, quality, rfm
+from tillroll.operators.stage import materialize
 from tillroll.plans import from_tables
 from tillroll.plans.jobs import store_silver, write_silver
 from tillroll.plans.layout import Lake
@@ -99,6 +100,23 @@ def test_more_lines_are_dealt_over_more_tasks(spark, tables_small, monkeypatch):
         assert df.rdd.getNumPartitions() >= 39
 
 
+def test_product_counts_do_not_copy_lines(spark, tables_small, monkeypatch):
+    """Each distinct count sends its own pairs; one aggregation would copy every line once per count."""
+    plans = []
+    monkeypatch.setattr(marts, "materialize", lambda df: plans.append(plan(df)) or materialize(df))
+    marts.product_metrics(from_tables.gold_input(spark, tables_small))
+    assert plans and not any("Expand" in p for p in plans)
+
+
+def test_products_that_lack_different_parts_are_counted_apart(spark):
+    rows = [("a", None, "1", 7), ("a", None, "2", 8), (None, "a", "1", 7), (None, None, None, 7)]
+    lines = spark.createDataFrame(rows, "stockcode string, description string, invoice string, customer_id int").selectExpr(
+        "*", "1 quantity", "1.0D price", "'X' country", "cast(100 as decimal(38,0)) line_cents")
+    found = {(r.stockcode, r.description): (r.times_purchased, r.unique_buyers, r.countries_sold)
+             for r in marts.product_metrics(lines).collect()}
+    assert found == {("a", None): (2, 2, 1), (None, "a"): (1, 1, 1), (None, None): (0, 1, 1)}
+
+
 def test_stored_silver_equals_cleaned_bronze(spark, tables_odd, scratch):
     lake = Lake(str(scratch / "stored-silver"))
     bronze = from_tables.bronze(spark, tables_odd)

@@ -17,7 +17,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.exact_dedup import DigestIndex
 from tillroll.llm.tables import labelled_sample
 from tillroll.llm.token_counts import count_tokens
-from tillroll.llm.word_tokens import id_cache
+from tillroll.llm.word_tokens import id_cache, plain_letters
 
 SCHEMA = "doc_id long, text string, id long, digest string, row string, label int"
 
@@ -120,6 +120,18 @@ def test_word_parts_give_the_tokens_of_whole_texts(tokenizers):
         assert ids == tokenizer.encode(" ".join(words), add_special_tokens=False).ids, words
 
 
+def test_words_of_plain_letters_go_straight_to_the_model(tokenizers):
+    path, tokenizer = tokenizers["word_bpe_49k"]
+    letters = plain_letters(tokenizer)
+    # Capital letters change, and so does the last one, whose small form has a mark of its own.
+    assert {"a", "\u00e9", "\u00df"} <= set(map(chr, letters)) and not {"A", "\u00c9", "\u0130"} & set(map(chr, letters))
+    pick = random.Random(4)
+    for _ in range(2000):
+        word = "".join(map(chr, pick.choices(list(letters), k=pick.randint(1, 12))))
+        ids = [t.id for t in tokenizer.model.tokenize(word.translate(letters))]
+        assert ids == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_components_match_union_find(spark):
     pick = random.Random(3)
     edges = [(pick.randint(0, 80), pick.randint(0, 80)) for _ in range(60)] + [(k, k + 1) for k in range(100, 140)]

@@ -281,6 +281,18 @@ def test_restaurants_are_normalised():
     assert np.allclose(found.reshape(30, 50).sum(1), 1)
 
 
+@pytest.mark.parametrize("customers,parent", [(2, 0.01), (30, 0.02), (6, 0.4)])
+def test_customers_take_as_many_tables_as_one_by_one(customers, parent):
+    random, many = np.random.default_rng(2), 40_000
+    tables = np.ones(many)
+    for seated in range(1, customers):
+        new = (1 + 0.6 * (20 + tables)) * parent
+        tables += random.random(many) < new / (new + seated - 0.6 * tables)
+    found = language_model.seat(np.full(many, customers), np.full(many, 20.0), np.full(many, parent), 0.6, 1.0, random)
+    assert abs(found.mean() - tables.mean()) < 5 * tables.std() * (2 / many) ** 0.5
+    assert np.isclose(found.std(), tables.std(), rtol=0.05)
+
+
 def test_segments_of_a_long_text_with_few_toxic_words():
     # Each segment starts lower than all before it; searching through them all would take many minutes.
     found = toxicity.segments(np.tile([1.0, -2.0], 200_000))

@@ -11,6 +11,7 @@ from tillroll.functions.calendar import parse_wall_clock
 from tillroll.functions.names import ColumnNameCollision, normalize_columns, normalize_name
 from tillroll.operators.clean import clean_to_silver
 from tillroll.operators.quality import null_report
+from tillroll.plans import maintenance
 from tillroll.sources.csv import escape_per_file, parse_landing_text, read_csv_typed
 from tillroll.sources.listing import LandingNotReady, file_manifest, require_usable, validate_landing
 from tillroll.sources.tables import (IncompleteTable, SchemaChangeRefused, read_table,
@@ -214,3 +215,21 @@ def test_field_count_on_very_long_fields(spark):
     text = spark.createDataFrame([("f.csv", 2, line)], "file_name string, line_no int, line string")
     row = parse_landing_text(text, escape='"').first()
     assert row["field_count"] == 8 and row["description"].startswith("A, B") and row["country"] == "UK"
+
+
+def test_compaction_joins_whole_files_without_a_shuffle(spark, tmp_path, monkeypatch):
+    src, dst, plans = str(tmp_path / "small"), str(tmp_path / "large"), []
+    rows = spark.range(0, 900, 1, 9).selectExpr("id", "nullif(cast(id % 3 as int), 2) AS part")
+    write_table(rows, src, partition_by=["part"], rebalance=False)
+
+    def write(df, *args, rebalance=True, **options):
+        plans.append((rebalance, df._jdf.queryExecution().executedPlan().toString()))
+        return write_table(df, *args, rebalance=rebalance, **options)
+
+    monkeypatch.setattr(maintenance, "write_table", write)
+    assert maintenance.compact_table(spark, src, dst, ["part"], 200) == 900
+    assert [(rebalance, "Exchange" in plan) for rebalance, plan in plans] == [(False, False)]
+    found = maintenance.partition_files(spark, dst, ["part"]).collect()
+    assert [(r["part"], r["row_count"]) for r in found] == [(None, 300), (0, 300), (1, 300)]
+    assert all(2 <= r["files"] <= 4 for r in found)
+    assert sorted(r["id"] for r in read_table(spark, dst).collect()) == list(range(900))
